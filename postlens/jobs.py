@@ -11,10 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import projections, rankings
-from postlens.plans import report
+from postlens.operators import approx, deliveries, hashtags, projections, quality, rankings, timeline
+from postlens.plans import archive, report, runs, series
 from postlens.session import new_work_dir
-from postlens.sources.tables import read_posts
+from postlens.sources import capture_files
+from postlens.sources.tables import (
+    read_capture_lines,
+    read_capture_runs,
+    read_posts,
+    read_report_lines,
+)
 
 
 # Rankings and full counts ----------------------------------------------------
@@ -111,3 +117,187 @@ def write_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rankings of every capture run, written partitioned by run."""
     return report.report_per_run(read_posts(spark, data_dir), new_work_dir(spark, "report_per_run"))
+
+
+def analysis_report_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rankings over every well-formed post of the raw capture lines."""
+    posts = capture_files.parsed_posts(read_capture_lines(spark, data_dir))
+    return report.analysis_report(posts, new_work_dir(spark, "report_from_lines"))
+
+
+# Hashtags -----------------------------------------------------------------------
+
+
+def all_hashtags_casefolded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and occurrences per case-folded tag."""
+    return hashtags.all_hashtags_casefolded(read_posts(spark, data_dir))
+
+
+def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per (creation day, case-folded tag)."""
+    return hashtags.hashtag_daily_trend(read_posts(spark, data_dir))
+
+
+def hashtag_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per pair of different case-folded tags seen together."""
+    return hashtags.hashtag_cooccurrence_pairs(read_posts(spark, data_dir))
+
+
+# Time ------------------------------------------------------------------------------
+
+
+def hourly_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and distinct authors per creation hour."""
+    return timeline.hourly_post_counts(read_posts(spark, data_dir))
+
+
+def zone_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per (time zone, creation day)."""
+    return timeline.zone_activity_by_day(read_posts(spark, data_dir))
+
+
+def last_post_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last-created post of every second."""
+    return timeline.last_post_per_interval(read_posts(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, rows arriving over an hour after creation and the worst delay."""
+    return timeline.late_arrival_report(read_posts(spark, data_dir))
+
+
+def user_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author sessions separated by 30 minutes of silence."""
+    return timeline.user_activity_sessions(read_posts(spark, data_dir))
+
+
+# Deliveries and authors --------------------------------------------------------------
+
+
+def latest_delivery_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per post id, written as a table keyed by id."""
+    return archive.write_latest_deliveries(read_posts(spark, data_dir), new_work_dir(spark, "latest_delivery"))
+
+
+def user_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current profile per author, written as a table keyed by user id."""
+    profiles = deliveries.user_latest_profile(read_posts(spark, data_dir))
+    out = new_work_dir(spark, "user_profiles")
+    profiles.repartition("user_id").sortWithinPartitions("user_id").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def screen_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose screen name changed, with first and last names."""
+    return deliveries.screen_name_changes(read_posts(spark, data_dir))
+
+
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follower counter at first and last sighting per author."""
+    return deliveries.follower_growth(read_posts(spark, data_dir))
+
+
+def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retweeted original: retweets, retweeters and whether it was captured."""
+    return deliveries.retweet_cascades(read_posts(spark, data_dir))
+
+
+def repeated_texts_across_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts posted by at least five distinct authors."""
+    return deliveries.repeated_texts_across_users(read_posts(spark, data_dir))
+
+
+# Archive rewrites and checks ------------------------------------------------------------
+
+
+def archive_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive rewritten partitioned by creation day; rows per partition."""
+    return archive.archive_by_creation_day(read_posts(spark, data_dir), new_work_dir(spark, "by_day"))
+
+
+def archive_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON capture runs converted to the Parquet archive layout."""
+    return archive.archive_json_to_parquet(
+        read_capture_lines(spark, data_dir), read_capture_runs(spark, data_dir), new_work_dir(spark, "json_archive")
+    )
+
+
+def encode_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post as one JSON line, written as a JSON-lines folder."""
+    return archive.write_posts_json(read_posts(spark, data_dir), new_work_dir(spark, "posts_json"))
+
+
+def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing posts with the first rule they break; clean and quarantine tables written."""
+    _, quarantine = quality.write_checked(read_posts(spark, data_dir), new_work_dir(spark, "validated"))
+    return spark.read.parquet(quarantine).select("id", "received_at", "reason")
+
+
+# Capture lines and runs ------------------------------------------------------------------
+
+
+def load_capture_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed capture lines with malformed ones flagged at their position."""
+    return capture_files.load_capture_lines(read_capture_lines(spark, data_dir))
+
+
+def parse_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's keyword as alternatives of tokens, and whether it is valid."""
+    return runs.parse_keywords(read_capture_runs(spark, data_dir))
+
+
+def capture_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: stored rows, distinct posts and authors, blank and malformed lines."""
+    return runs.capture_run_summary(
+        read_capture_runs(spark, data_dir), read_posts(spark, data_dir), read_capture_lines(spark, data_dir)
+    )
+
+
+def keyword_match_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Parquet run, how many stored posts match its own keyword."""
+    return runs.keyword_match_per_run(read_capture_runs(spark, data_dir), read_posts(spark, data_dir))
+
+
+def keyword_filter_posts(spark: SparkSession, data_dir: str, keyword: str = "Apple pie, año") -> DataFrame:
+    """Posts whose text matches a typed keyword (default ``Apple pie, año``)."""
+    posts = read_posts(spark, data_dir)
+    return projections.filter_keyword(posts, keyword).select("id", "received_at", "text")
+
+
+# Result files -----------------------------------------------------------------------------
+
+
+def report_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series parsed from earlier ranking files; unparseable lines set aside."""
+    lines = read_report_lines(spark, data_dir)
+    rejected = series.rejected_report_lines(lines)
+    rejected.write.parquet(new_work_dir(spark, "rejected_report_lines"))
+    return series.report_chart_series(lines)
+
+
+def scale_to_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart series with each number as a share of its series' leader."""
+    return series.scale_to_leader(series.report_chart_series(read_report_lines(spark, data_dir)))
+
+
+def ranking_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ranking and label: reports, best rank and largest number."""
+    return series.ranking_label_history(series.report_chart_series(read_report_lines(spark, data_dir)))
+
+
+# Approximate aggregates ---------------------------------------------------------------------
+
+
+def approx_distinct_users_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per author language."""
+    return approx.approx_distinct_users_per_language(read_posts(spark, data_dir))
+
+
+def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate follower-counter quantiles per author language."""
+    return approx.approx_follower_quantiles(read_posts(spark, data_dir))
+
+
+def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags making up at least 1 % of all tag occurrences, with approximate counts."""
+    return approx.approx_hashtag_heavy_hitters(read_posts(spark, data_dir))

@@ -240,8 +240,8 @@ TOP_MENTIONED_USERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY post_count DESC, screen_name ASC) AS INTEGER) AS rank,
        screen_name, post_count
 FROM (SELECT screen_name, count(*) AS post_count
-      FROM (SELECT unnest(list_distinct(list_filter(list_transform(p.userMentionEntities, m -> m.screenName),
-                                                    n -> n IS NOT NULL))) AS screen_name
+      FROM (SELECT unnest(list_distinct(list_filter(list_transform(p.userMentionEntities, lambda m: m.screenName),
+                                                    lambda n: n IS NOT NULL))) AS screen_name
             FROM posts p)
       GROUP BY 1 ORDER BY post_count DESC, screen_name ASC LIMIT 10)
 """

@@ -250,15 +250,16 @@ SELECT * FROM (
   SELECT 'languages' AS analysis, CAST(row_number() OVER (ORDER BY v DESC, lang NULLS LAST) AS INTEGER) AS rank,
          lang AS label, CAST(NULL AS VARCHAR) AS detail, v AS value FROM lang) WHERE rank <= 15
 UNION ALL SELECT * FROM (
-  SELECT 'zone_days', CAST(row_number() OVER (ORDER BY v DESC, time_zone NULLS LAST, day_prefix NULLS LAST) AS INTEGER),
-         time_zone, day_prefix, v FROM zone) WHERE rank <= 15
+  SELECT 'zone_days' AS analysis, CAST(row_number() OVER (ORDER BY v DESC, time_zone NULLS LAST,
+         day_prefix NULLS LAST) AS INTEGER) AS rank, time_zone, day_prefix, v FROM zone) WHERE rank <= 15
 UNION ALL SELECT * FROM (
-  SELECT 'users_by_favourites', CAST(row_number() OVER (ORDER BY fav DESC NULLS LAST, screen_name NULLS LAST,
-         time_zone NULLS LAST) AS INTEGER), screen_name, time_zone, fav FROM users) WHERE rank <= 10
+  SELECT 'users_by_favourites' AS analysis, CAST(row_number() OVER (ORDER BY fav DESC NULLS LAST,
+         screen_name NULLS LAST, time_zone NULLS LAST) AS INTEGER) AS rank, screen_name, time_zone, fav FROM users) WHERE rank <= 10
 UNION ALL SELECT * FROM (
-  SELECT 'users_by_followers', CAST(row_number() OVER (ORDER BY fol DESC NULLS LAST, screen_name NULLS LAST,
-         time_zone NULLS LAST) AS INTEGER), screen_name, time_zone, fol FROM users) WHERE rank <= 10
+  SELECT 'users_by_followers' AS analysis, CAST(row_number() OVER (ORDER BY fol DESC NULLS LAST,
+         screen_name NULLS LAST, time_zone NULLS LAST) AS INTEGER) AS rank, screen_name, time_zone, fol FROM users) WHERE rank <= 10
 UNION ALL SELECT * FROM (
-  SELECT 'first_hashtags', CAST(row_number() OVER (ORDER BY v DESC, hashtag) AS INTEGER), hashtag, NULL, v
+  SELECT 'first_hashtags' AS analysis, CAST(row_number() OVER (ORDER BY v DESC, hashtag) AS INTEGER) AS rank,
+         hashtag, NULL, v
   FROM tag) WHERE rank <= 10
 """
