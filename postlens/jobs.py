@@ -11,13 +11,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import approx, deliveries, hashtags, projections, quality, rankings, timeline
+from postlens.operators import (
+    approx,
+    deliveries,
+    graphs,
+    hashtags,
+    learning,
+    projections,
+    quality,
+    rankings,
+    similarity,
+    timeline,
+)
 from postlens.plans import archive, report, runs, series
 from postlens.session import new_work_dir
 from postlens.sources import capture_files
 from postlens.sources.tables import (
     read_capture_lines,
     read_capture_runs,
+    read_post_labels,
     read_posts,
     read_report_lines,
 )
@@ -301,3 +313,46 @@ def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hashtag_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags making up at least 1 % of all tag occurrences, with approximate counts."""
     return approx.approx_hashtag_heavy_hitters(read_posts(spark, data_dir))
+
+
+# Graphs and similarity --------------------------------------------------------------------
+
+
+def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of authors on the who-mentions-whom graph."""
+    return graphs.mention_pagerank(read_posts(spark, data_dir))
+
+
+def hashtag_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of case-folded tags linked by sharing a post."""
+    return graphs.hashtag_components(read_posts(spark, data_dir))
+
+
+def reply_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first post of every captured post's reply chain."""
+    return graphs.reply_chain_roots(read_posts(spark, data_dir))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of texts that are near copies of each other by word similarity."""
+    return similarity.near_duplicate_texts(read_posts(spark, data_dir))
+
+
+# Models -----------------------------------------------------------------------------------
+
+
+def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted topics of held-out labelled posts; all predictions written as a table."""
+    return learning.topic_classifier(
+        read_posts(spark, data_dir), read_post_labels(spark, data_dir), new_work_dir(spark, "topics")
+    )
+
+
+def post_language_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted languages of held-out posts; unknown-language posts predicted and written."""
+    return learning.post_language_identifier(read_posts(spark, data_dir), new_work_dir(spark, "languages"))
+
+
+def user_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors clustered by their follower, favourite and post counters."""
+    return learning.user_kmeans_clusters(read_posts(spark, data_dir))
