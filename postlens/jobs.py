@@ -10,6 +10,7 @@ the result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.operators import (
     approx,
@@ -23,8 +24,10 @@ from postlens.operators import (
     similarity,
     timeline,
 )
-from postlens.plans import archive, report, runs, series
+from postlens.plans import archive, report, runs, series, sql
 from postlens.session import new_work_dir
+from postlens.streaming import capture, live
+from postlens.streaming.keyed_table import KeyedTable
 from postlens.sources import capture_files
 from postlens.sources.tables import (
     read_capture_lines,
@@ -108,6 +111,11 @@ def top_linked_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_linked_domains(read_posts(spark, data_dir))
 
 
+def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent case-folded words across all post texts."""
+    return rankings.top_terms(read_posts(spark, data_dir))
+
+
 def project_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat ranking columns of every post row."""
     return projections.project_post_fields(read_posts(spark, data_dir))
@@ -276,6 +284,11 @@ def keyword_filter_posts(spark: SparkSession, data_dir: str, keyword: str = "App
     return projections.filter_keyword(posts, keyword).select("id", "received_at", "text")
 
 
+def sql_over_cached_posts(spark: SparkSession, data_dir: str, query: str = sql.LANGUAGE_AUTHORS_SQL) -> DataFrame:
+    """The archive cached as view ``posts``, answering SQL (default: authors per language)."""
+    return sql.sql_over_cached_posts(read_posts(spark, data_dir), query)
+
+
 # Result files -----------------------------------------------------------------------------
 
 
@@ -356,3 +369,124 @@ def post_language_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors clustered by their follower, favourite and post counters."""
     return learning.user_kmeans_clusters(read_posts(spark, data_dir))
+
+
+# Streams over the archive ---------------------------------------------------------------
+#
+# The posts table is read as a file stream: in a deployment the same readers
+# pick up new archive files as captures write them.
+
+
+def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.stream_posts(spark, data_dir, max_files_per_trigger=1, glob="posts.parquet")
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capture.stream_line_table(spark, data_dir, max_files_per_trigger=1, glob="capture_lines.parquet")
+
+
+def live_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running posts per author language, kept by a checkpointed stream."""
+    work = new_work_dir(spark, "live_languages")
+    live.live_language_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
+    return KeyedTable(spark, f"{work}/table", ["lang"]).read()
+
+
+def live_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running posts per first hashtag, kept by a checkpointed stream."""
+    work = new_work_dir(spark, "live_hashtags")
+    live.live_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
+    return KeyedTable(spark, f"{work}/table", ["hashtag"]).read()
+
+
+def windowed_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per first hashtag per event-time hour, kept by a checkpointed stream."""
+    work = new_work_dir(spark, "hourly_hashtags")
+    live.windowed_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
+    return KeyedTable(spark, f"{work}/table", ["window_start", "hashtag"]).read()
+
+
+def sliding_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per author language in one-hour windows sliding every 15 minutes."""
+    work = new_work_dir(spark, "sliding_languages")
+    live.sliding_language_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
+    return KeyedTable(spark, f"{work}/table", ["window_start", "lang"]).read()
+
+
+def live_user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author/zone influence totals from per-text peaks maintained by a stream."""
+    work = new_work_dir(spark, "live_influence")
+    live.live_user_influence(_post_stream(spark, data_dir), f"{work}/peaks", f"{work}/checkpoint")
+    return live.user_influence_totals(KeyedTable(spark, f"{work}/peaks", []).read())
+
+
+def upsert_posts_by_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table keyed by post id, merged from the archive stream batch by batch."""
+    work = new_work_dir(spark, "posts_by_id")
+    live.upsert_posts_by_id(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
+    return KeyedTable(spark, f"{work}/table", ["id"]).read()
+
+
+def stream_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first arrival of each post id from the archive stream."""
+    work = new_work_dir(spark, "first_arrivals")
+    live.dedup_first_arrival(_post_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("id", "received_at", "run_id")
+
+
+def last_post_per_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last post per second of event time, closed by watermark; late rows dropped."""
+    work = new_work_dir(spark, "thinned")
+    live.last_post_per_interval_stream(_post_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out")
+
+
+# Captures ----------------------------------------------------------------------------------
+
+def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> list[tuple[int, str]]:
+    """Capture every JSON run with a valid keyword into its own archive and checkpoint."""
+    captured = []
+    for run_id, keyword in capture.json_runs(read_capture_runs(spark, data_dir)):
+        try:
+            capture.validate_keyword(spark, keyword)
+        except ValueError:
+            continue
+        lines = _line_stream(spark, data_dir).where(F.col("run_id") == run_id)
+        archive = f"{work}/archive/run_id={run_id}"
+        capture.capture_run(spark, lines, keyword, archive, f"{work}/checkpoints/run_id={run_id}")
+        captured.append((run_id, archive))
+    return captured
+
+
+def capture_keyword_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each JSON capture run as a stream into a checkpointed keyword archive."""
+    work = new_work_dir(spark, "captures")
+    return capture.read_run_archives(spark, _capture_json_runs(spark, data_dir, work))
+
+
+def capture_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture each JSON run, stop, and report the five rankings on exactly that capture."""
+    work = new_work_dir(spark, "capture_reports")
+    reports = []
+    for run_id, archive in _capture_json_runs(spark, data_dir, work):
+        posts = capture.read_run_archive(spark, archive, run_id)
+        stacked = report.analysis_report(posts, f"{work}/reports/run_id={run_id}")
+        reports.append(stacked.select(F.lit(run_id).cast("long").alias("run_id"), "*"))
+    if not reports:
+        schema = "run_id bigint, analysis string, rank int, label string, detail string, value bigint"
+        return spark.createDataFrame([], schema)
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def microbatch_capture_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch and run: lines received, blank, malformed, parsed and archived."""
+    work = new_work_dir(spark, "capture_stats")
+    runs = read_capture_runs(spark, data_dir).where(F.col("archive_format") == "json").select("run_id", "keyword")
+    query = capture.capture_with_stats(
+        _line_stream(spark, data_dir), runs, f"{work}/archive", f"{work}/stats", f"{work}/checkpoint", interval=None
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/stats")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import client_name, first_hashtag, link_host
+from postlens.functions.text import client_name, distinct_with_counts, first_hashtag, link_host, tokens
 from postlens.functions.time import day_prefix
 from postlens.operators.aggregates import (
     collapse_repeats,
@@ -163,6 +163,20 @@ def top_linked_domains(posts: DataFrame, k: int = 10) -> DataFrame:
     return top_k(count_by_key(linked, "host"), "post_count", ["host"], k)
 
 
+def term_counts(posts: DataFrame) -> DataFrame:
+    """Per case-folded word token: occurrences and rows containing it."""
+    per_row = posts.select(F.explode(distinct_with_counts(tokens("text"))).alias("t"))
+    return per_row.groupBy(F.col("t.value").alias("term")).agg(
+        F.sum("t.n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("post_count")
+    )
+
+
+def top_terms(posts: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent case-folded word tokens across all texts."""
+    ranked = top_k(term_counts(posts), "occurrences", ["term"], k)
+    return ranked.select("rank", "term", "occurrences", "post_count")
+
+
 # DuckDB reference SQL over a ``posts`` view, one per ranking above.
 
 TOP_LANGUAGES_SQL = """
