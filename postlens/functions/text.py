@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of letters, digits and underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
+# Runs of every other character, which separate tokens.
+SEPARATOR_PATTERN = r"[^\p{L}\p{N}_]+"
 
 # Unicode whitespace, for normalising texts.
 WHITESPACE_RUN = r"(?U)\s+"
@@ -22,8 +24,13 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(text: Column | str) -> Column:
-    """Lower-cased tokens of a text, in order, repeats kept; null for null text."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
+    """Lower-cased tokens of a text, in order, repeats kept; null for null text.
+
+    Splitting on separator runs gives exactly the maximal token runs (plus
+    empty strings at the ends, removed), and is much faster than extracting
+    matches one by one.
+    """
+    return F.array_remove(F.split(F.lower(_col(text)), SEPARATOR_PATTERN, -1), "")
 
 
 def normalize_spaces(text: Column | str) -> Column:
@@ -54,15 +61,18 @@ def first_hashtag(entities: Column | str = "hashtagEntities") -> Column:
     return F.get(_col(entities), 0)["text"]
 
 
-def distinct_with_counts(values: Column) -> Column:
-    """Array of (value, n) structs: each distinct element and its number of occurrences."""
-    return F.transform(
-        F.array_distinct(values),
-        lambda v: F.struct(
-            v.alias("value"),
-            F.size(F.filter(values, lambda x: x == v)).cast("long").alias("n"),
-        ),
+def occurrences_and_presence(values: Column) -> Column:
+    """Array of (value, occ, present) structs for counting an array column.
+
+    Every element gives (value, 1, 0) and every distinct element (value, 0, 1),
+    so after one explode, ``sum(occ)`` counts occurrences and ``sum(present)``
+    counts rows holding the value, in a single linear pass per row.
+    """
+    every = F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(1).alias("occ"), F.lit(0).alias("present")))
+    once = F.transform(
+        F.array_distinct(values), lambda v: F.struct(v.alias("value"), F.lit(0).alias("occ"), F.lit(1).alias("present"))
     )
+    return F.concat(every, once)
 
 
 def keyword_alternatives(keyword: Column | str) -> Column:
@@ -73,7 +83,7 @@ def keyword_alternatives(keyword: Column | str) -> Column:
     dropped.  The result is empty when no alternative remains.
     """
     parts = F.split(F.lower(_col(keyword)), ",")
-    per_part = F.transform(parts, lambda p: F.regexp_extract_all(p, F.lit(TOKEN_PATTERN), 0))
+    per_part = F.transform(parts, lambda p: F.array_remove(F.split(p, SEPARATOR_PATTERN, -1), ""))
     return F.filter(per_part, lambda toks: F.size(toks) > 0)
 
 

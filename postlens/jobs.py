@@ -444,8 +444,12 @@ def last_post_per_interval_stream(spark: SparkSession, data_dir: str) -> DataFra
 # Captures ----------------------------------------------------------------------------------
 
 def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> list[tuple[int, str]]:
-    """Capture every JSON run with a valid keyword into its own archive and checkpoint."""
-    captured = []
+    """Capture every JSON run with a valid keyword into its own archive and checkpoint.
+
+    Runs are independent streaming queries; they are started together and
+    awaited together, so the cluster works on all of them at once.
+    """
+    started = []
     for run_id, keyword in capture.json_runs(read_capture_runs(spark, data_dir)):
         try:
             capture.validate_keyword(spark, keyword)
@@ -453,9 +457,13 @@ def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> list[tu
             continue
         lines = _line_stream(spark, data_dir).where(F.col("run_id") == run_id)
         archive = f"{work}/archive/run_id={run_id}"
-        capture.capture_run(spark, lines, keyword, archive, f"{work}/checkpoints/run_id={run_id}")
-        captured.append((run_id, archive))
-    return captured
+        query = capture.capture_run(
+            spark, lines, keyword, archive, f"{work}/checkpoints/run_id={run_id}", wait=False
+        )
+        started.append((run_id, archive, query))
+    for _, _, query in started:
+        query.awaitTermination()
+    return [(run_id, archive) for run_id, archive, _ in started]
 
 
 def capture_keyword_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -465,20 +473,21 @@ def capture_keyword_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture each JSON run, stop, and report the five rankings on exactly that capture."""
+    """Capture each JSON run, stop, and report the five rankings on exactly that capture.
+
+    Captures run concurrently; the reports of all runs come from one pass over
+    their archives and land in a new folder per run.
+    """
     work = new_work_dir(spark, "capture_reports")
-    reports = []
-    for run_id, archive in _capture_json_runs(spark, data_dir, work):
-        posts = capture.read_run_archive(spark, archive, run_id)
-        stacked = report.analysis_report(posts, f"{work}/reports/run_id={run_id}")
-        reports.append(stacked.select(F.lit(run_id).cast("long").alias("run_id"), "*"))
-    if not reports:
+    captured = _capture_json_runs(spark, data_dir, work)
+    if not captured:
         schema = "run_id bigint, analysis string, rank int, label string, detail string, value bigint"
         return spark.createDataFrame([], schema)
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    archives = [capture.read_run_archive(spark, archive, run_id) for run_id, archive in captured]
+    posts = archives[0]
+    for more in archives[1:]:
+        posts = posts.unionByName(more)
+    return report.reports_per_capture(posts, f"{work}/reports")
 
 
 def microbatch_capture_stats(spark: SparkSession, data_dir: str) -> DataFrame:

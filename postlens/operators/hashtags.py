@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import casefolded_tags, distinct_with_counts
+from postlens.functions.text import casefolded_tags, occurrences_and_presence
 from postlens.functions.time import created_time, utc_day
 
 
 def all_hashtags_casefolded(posts: DataFrame) -> DataFrame:
     """Per tag: rows containing it (post_count) and elements with it (occurrences)."""
-    per_row = posts.select(F.explode(distinct_with_counts(casefolded_tags())).alias("t"))
-    return per_row.groupBy(F.col("t.value").alias("tag")).agg(
-        F.count(F.lit(1)).alias("post_count"), F.sum("t.n").cast("long").alias("occurrences")
+    per_row = posts.select(F.inline(occurrences_and_presence(casefolded_tags())))
+    return per_row.groupBy(F.col("value").alias("tag")).agg(
+        F.sum("present").cast("long").alias("post_count"), F.sum("occ").cast("long").alias("occurrences")
     )
 
 

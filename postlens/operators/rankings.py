@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import client_name, distinct_with_counts, first_hashtag, link_host, tokens
+from postlens.functions.text import client_name, first_hashtag, link_host, occurrences_and_presence, tokens
 from postlens.functions.time import day_prefix
 from postlens.operators.aggregates import (
     collapse_repeats,
@@ -165,9 +165,9 @@ def top_linked_domains(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def term_counts(posts: DataFrame) -> DataFrame:
     """Per case-folded word token: occurrences and rows containing it."""
-    per_row = posts.select(F.explode(distinct_with_counts(tokens("text"))).alias("t"))
-    return per_row.groupBy(F.col("t.value").alias("term")).agg(
-        F.sum("t.n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("post_count")
+    per_row = posts.select(F.inline(occurrences_and_presence(tokens("text"))))
+    return per_row.groupBy(F.col("value").alias("term")).agg(
+        F.sum("occ").cast("long").alias("occurrences"), F.sum("present").cast("long").alias("post_count")
     )
 
 

@@ -2,19 +2,21 @@
 
 All five rankings come from a single ``GROUPING SETS`` aggregate over a
 projection of the archive: (lang), (zone, day prefix), (first hashtag) and
-(author, zone, text).  The archive is scanned once, every set is partially
-aggregated before the one shuffle, and Spark reuses that exchange in all five
-branches.  Only the two influence rankings need a second, much smaller
-aggregate (per author and zone), which they also share.
+(author, zone, text), followed in the same plan by the per-(author, zone)
+sums of the per-text peaks.  The archive is scanned once; every set is
+partially aggregated before its shuffle.  The resulting group table holds no
+texts, is checkpointed to the shared checkpoint folder, and the five top-k
+branches read that checkpoint instead of the archive.
 
 The stacked result holds at most 60 rows per report (per run for
-``report_per_run``); it is checkpointed to the shared checkpoint folder before
-it is written, so writing five folders never recomputes the aggregate.
+``report_per_run``); it is checkpointed too before it is written, so writing
+five folders never recomputes anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +47,18 @@ def _grouping_id(by: Sequence[str], members: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in set(by) | set(members))
 
 
-def report_rankings(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The five rankings stacked as (``*by``, analysis, rank, label, detail, value).
+def ranking_groups(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every group the five rankings rank, in one small table without texts.
 
-    With ``by`` (e.g. ``["run_id"]``) every ranking is computed separately per
-    group, with the same filters, ties and limits.
+    One ``GROUPING SETS`` aggregate over a single scan produces counts per
+    (lang), (zone, day prefix) and (first hashtag), and per-text peaks per
+    (author, zone, text).  A second aggregate in the same plan sums the
+    per-text peaks per (author, zone) and passes the other groups through, so
+    the result no longer holds any text: its size is bounded by the number of
+    authors, zones, days, languages and tags, not by the archive.
+    Columns: ``*by``, gid, lang, time_zone, day_prefix, hashtag, screen_name,
+    n (rows, or distinct texts for author groups), total_favourites,
+    total_followers.
     """
     by = list(by)
     base = posts.select(
@@ -64,15 +73,28 @@ def report_rankings(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("user.followersCount").alias("followers"),
     )
     sets = [by + members for members in _SETS.values()]
-    agg = base.groupingSets(sets, *(by + _SET_COLUMNS)).agg(
+    first = base.groupingSets(sets, *(by + _SET_COLUMNS)).agg(
         F.count(F.lit(1)).alias("n"),
         F.max("favourites").alias("peak_favourites"),
         F.max("followers").alias("peak_followers"),
         F.grouping_id().alias("gid"),
     )
+    user_gid = _grouping_id(by, _SETS["user_texts"])
+    kept = first.where((F.col("gid") != user_gid) | (F.col("text").isNotNull() & (F.col("text") != "")))
+    is_user = F.col("gid") == user_gid
+    return kept.groupBy(*by, "gid", "lang", "time_zone", "day_prefix", "hashtag", "screen_name").agg(
+        F.sum(F.when(is_user, F.lit(1)).otherwise(F.col("n"))).alias("n"),
+        F.sum("peak_favourites").alias("total_favourites"),
+        F.sum("peak_followers").alias("total_followers"),
+    )
+
+
+def rankings_from_groups(groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The five rankings stacked as (``*by``, analysis, rank, label, detail, value)."""
+    by = list(by)
 
     def of_set(name: str) -> DataFrame:
-        return agg.where(F.col("gid") == _grouping_id(by, _SETS[name]))
+        return groups.where(F.col("gid") == _grouping_id(by, _SETS[name]))
 
     languages = of_set("languages").select(*by, "lang", F.col("n").alias("value"))
     zone_days = (
@@ -85,15 +107,7 @@ def report_rankings(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .where(F.col("hashtag").isNotNull())
         .select(*by, "hashtag", F.col("n").alias("value"))
     )
-    users = (
-        of_set("user_texts")
-        .where(F.col("text").isNotNull() & (F.col("text") != ""))
-        .groupBy(*by, "screen_name", "time_zone")
-        .agg(
-            F.sum("peak_favourites").alias("total_favourites"),
-            F.sum("peak_followers").alias("total_followers"),
-        )
-    )
+    users = of_set("user_texts")
 
     def ranked(df: DataFrame, metric: str, keys: list[str], k: int) -> DataFrame:
         if by:
@@ -163,6 +177,16 @@ def report_rankings(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out
 
 
+def report_rankings(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The five rankings stacked as (``*by``, analysis, rank, label, detail, value).
+
+    With ``by`` (e.g. ``["run_id"]``) every ranking is computed separately per
+    group, with the same filters, ties and limits.  The shared group table is
+    checkpointed (one scan of the archive), and the five rankings read it.
+    """
+    return rankings_from_groups(ranking_groups(posts, by).checkpoint(eager=True), by)
+
+
 def report_lines(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Result lines of a stacked report: (``*by``, folder, line_no, line).
 
@@ -189,11 +213,14 @@ def write_report_folders(report: DataFrame, result_dir: str, fmt: str = "lines")
     """Write each ranking of a stacked (single) report as one file in its own folder.
 
     ``fmt="lines"`` writes the chart-page text layout (``Idiomas/part-...``);
-    ``fmt="parquet"`` writes typed rows under the analysis name.
+    ``fmt="parquet"`` writes typed rows under the analysis name.  The five
+    small writes are submitted together so they run as concurrent jobs.
     """
     result_dir = result_dir.rstrip("/")
     lines = report_lines(report) if fmt == "lines" else None
-    for key, folder, _, _ in RANKINGS:
+
+    def write_one(ranking: tuple) -> None:
+        key, folder, _, _ = ranking
         if fmt == "lines":
             one = lines.where(F.col("folder") == folder).repartition(1).sortWithinPartitions("line_no")
             one.select("line").write.mode("errorifexists").text(f"{result_dir}/{folder}")
@@ -201,6 +228,25 @@ def write_report_folders(report: DataFrame, result_dir: str, fmt: str = "lines")
             one = report.where(F.col("analysis") == key).repartition(1).sortWithinPartitions("rank")
             one.write.mode("errorifexists").parquet(f"{result_dir}/{key}")
 
+    with ThreadPoolExecutor(max_workers=len(RANKINGS)) as pool:
+        list(pool.map(write_one, RANKINGS))
+
+
+def write_run_report_folders(report: DataFrame, result_dir: str) -> None:
+    """Write a per-run stacked report as ranking files, one folder per run and ranking.
+
+    One job writes ``run_id=<run>/folder=<ranking>/`` with one file each.
+    """
+    lines = report_lines(report, by=["run_id"])
+    (
+        lines.repartition("run_id", "folder")
+        .sortWithinPartitions("run_id", "folder", "line_no")
+        .select("run_id", "folder", "line")
+        .write.mode("errorifexists")
+        .partitionBy("run_id", "folder")
+        .text(result_dir)
+    )
+
 
 def analysis_report(posts: DataFrame, result_dir: str, fmt: str = "lines") -> DataFrame:
     """Compute the five rankings in one pass and write each to its own folder.
@@ -224,6 +270,19 @@ def report_per_run(posts: DataFrame, result_dir: str) -> DataFrame:
     return report.select("run_id", *REPORT_COLUMNS)
 
 
+def reports_per_capture(posts: DataFrame, result_dir: str) -> DataFrame:
+    """The five rankings of each captured run in one pass, written to a new folder per run.
+
+    ``posts`` holds the captured posts of all runs with their ``run_id``.
+    Returns (run_id, analysis, rank, label, detail, value).
+    """
+    spark = posts.sparkSession
+    files.require_new_or_empty(spark, result_dir)
+    report = report_rankings(posts, by=["run_id"]).checkpoint(eager=True)
+    write_run_report_folders(report, result_dir)
+    return report.select("run_id", *REPORT_COLUMNS)
+
+
 def write_ranking_files(posts: DataFrame, result_dir: str) -> DataFrame:
     """Write the five rankings as chart-page text files; return (folder, line_no, line)."""
     spark = posts.sparkSession
