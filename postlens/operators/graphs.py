@@ -53,11 +53,13 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 200,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score uniformly.
 
     ``nodes`` has a ``node`` column, ``edges`` distinct ``src``/``dst``.
-    Iterates until the L1 change of the score vector is below ``tol``.
+    Iterates until the L1 change of the score vector per iteration is below
+    ``tol``, measured every ``check_every`` iterations to save a job per step.
     Returns (node, score); scores sum to 1.
     """
     p = _partitions(nodes)
@@ -74,7 +76,8 @@ def pagerank(
     )
     has_out = out_deg.select(F.col("src").alias("node")).repartition(p, "node").checkpoint()
     rank = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_iter):
+    checked = rank
+    for step in range(1, max_iter + 1):
         contrib = (
             weighted.join(rank, weighted.src == rank.node)
             .groupBy("dst")
@@ -82,24 +85,25 @@ def pagerank(
         )
         dangling = rank.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("score"), F.lit(0.0)))
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling.scalar()
-        new_rank = (
+        rank = (
             nodes.join(contrib, nodes.node == contrib.dst, "left")
             .select("node", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
             .checkpoint()
         )
-        change = (
-            new_rank.alias("a")
-            .join(rank.alias("b"), "node")
-            .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))))
-            .first()[0]
-        )
-        rank = new_rank
-        if change is not None and change < tol:
-            break
+        if step % check_every == 0 or step == max_iter:
+            change = (
+                rank.alias("a")
+                .join(checked.alias("b"), "node")
+                .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))))
+                .first()[0]
+            )
+            checked = rank
+            if change is not None and change < tol * check_every:
+                break
     return rank
 
 
-def mention_pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200) -> DataFrame:
+def mention_pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
     """(user_id, score, in_degree): PageRank of authors on the mention graph."""
     edges = mention_edges(posts).checkpoint()
     scores = pagerank(mention_nodes(posts), edges, damping, tol, max_iter)
