@@ -17,13 +17,23 @@ from postlens.functions.text import is_blank
 
 LABEL_KEYS = ["idioma", "lugar", "identificador", "hashtag"]
 NUMBER_KEYS = ["cantidad", "numero"]
+# The label key of each ranking folder's lines (the first key of each line).
+LABEL_KEY_BY_RANKING = {
+    "Idiomas": "idioma",
+    "Lugares": "lugar",
+    "InfluenciaFavoritos": "identificador",
+    "InfluenciaSeguidores": "identificador",
+    "Hashtags": "hashtag",
+}
+_RECORD_SCHEMA = "idioma string, lugar string, hora string, identificador string, numero string, hashtag string, cantidad string"
 
 
 def classify_report_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with the parsed ``record`` map (null when the line does not parse)."""
     body = strip_record_separator("line")
-    record = F.from_json(body, "map<string,string>")
-    ok = body.rlike(r"(?s)^\s*\{.*\}\s*$") & record.isNotNull()
+    schema = _RECORD_SCHEMA + ", _corrupt_record string"
+    record = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    ok = body.rlike(r"(?s)^\s*\{.*\}\s*$") & record.isNotNull() & record["_corrupt_record"].isNull()
     return lines.where(~is_blank("line")).select("*", F.when(ok, record).alias("record"))
 
 
@@ -31,7 +41,10 @@ def report_chart_series(lines: DataFrame) -> DataFrame:
     """(report_id, ranking, rank, label, number) for every kept result line."""
     c = classify_report_lines(lines).where(F.col("record").isNotNull())
     r = F.col("record")
-    label = F.coalesce(*[r[k] for k in LABEL_KEYS])
+    by_ranking = F.when(F.lit(False), F.lit(None))
+    for ranking, key in LABEL_KEY_BY_RANKING.items():
+        by_ranking = by_ranking.when(F.col("ranking") == ranking, r[key])
+    label = F.coalesce(by_ranking, r["identificador"], r["idioma"], r["hashtag"], r["lugar"])
     number = number_or_zero(F.coalesce(*[r[k] for k in NUMBER_KEYS]))
     w = Window.partitionBy("report_id", "ranking").orderBy("line_no")
     return c.select(
