@@ -9,7 +9,7 @@ count as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.records import number_or_zero, strip_record_separator
@@ -76,3 +76,33 @@ def ranking_label_history(series: DataFrame) -> DataFrame:
         F.min("rank").cast("int").alias("best_rank"),
         F.max("number").alias("max_number"),
     )
+
+
+def read_ranking_files(spark: SparkSession, report_dirs: list[str] | str) -> DataFrame:
+    """Read written ranking folders back as lines: (report_dir, ranking, line_no, line).
+
+    Each ranking file is read whole, so line numbers are exact; the ranking is
+    the name of the file's folder and the report the folder above it.
+    """
+    paths = [report_dirs] if isinstance(report_dirs, str) else list(report_dirs)
+    files = spark.read.option("wholetext", True).text([f"{p.rstrip('/')}/*/part-*" for p in paths])
+    path = F.col("_metadata.file_path")
+    parts = F.split(path, "/")
+    lines = files.select(
+        F.element_at(parts, -3).alias("report_dir"),
+        F.element_at(parts, -2).alias("ranking"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+    )
+    return lines.select("report_dir", "ranking", (F.col("pos") + 1).alias("line_no"), "line")
+
+
+def ranking_series(ranking: DataFrame, label: Column | str, value: Column | str, order: Column | str = "rank") -> DataFrame:
+    """Reduce any ranking to an ordered (rank, label, value) chart series; repeated labels stay."""
+    lab = F.col(label) if isinstance(label, str) else label
+    val = F.col(value) if isinstance(value, str) else value
+    ordered = F.col(order) if isinstance(order, str) else order
+    return ranking.select(
+        F.row_number().over(Window.orderBy(ordered)).cast("int").alias("rank"),
+        lab.cast("string").alias("label"),
+        val.alias("value"),
+    )

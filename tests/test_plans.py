@@ -159,3 +159,39 @@ def test_rankings_plan_shape(spark, sf001):
     plan = _plan(groups)
     assert plan.count("FileScan parquet") == 1
     assert "followersCount" in plan and "retweetCount" not in plan
+
+
+def test_ranking_folders_read_back(spark, edge_posts, scratch):
+    out = f"{scratch}/rep"
+    report.analysis_report(edge_posts, out)
+    lines = series.read_ranking_files(spark, out).withColumn("report_id", F.lit(1).cast("long"))
+    got = {(r["ranking"], r["rank"]): (r["label"], r["number"]) for r in series.report_chart_series(lines).collect()}
+    assert got[("Idiomas", 1)] == ("es", 4)
+    assert got[("InfluenciaSeguidores", 1)] == ("cy", 500)
+    assert got[("InfluenciaFavoritos", 4)] == ("ed", 0)
+    assert got[("Lugares", 4)] == ("Quito", 1)
+    assert len(got) == 4 + 4 + 4 + 4 + 3
+
+
+def test_ranking_series_of_a_dataframe(spark, edge_posts):
+    s = series.ranking_series(rankings.top_zone_days(edge_posts), "time_zone", "post_count")
+    assert [(r["rank"], r["label"], r["value"]) for r in s.orderBy("rank").collect()] == [
+        (1, "Madrid", 3), (2, "London", 2), (3, "Quito", 1), (4, "Quito", 1)]
+
+
+def test_scan_posts_json_declared_and_inferred(spark, scratch):
+    # Made-up capture file: one untagged post, one blank line, one cut-off line.
+    folder = f"{scratch}/cap"
+    os.makedirs(folder)
+    with open(f"{folder}/index.txt", "w", encoding="utf-8") as fh:
+        fh.write('{"id":6,"text":" ","user":{"screenName":"cy","lang":"en"},"hashtagEntities":[]}\n\n{"id":9,"text":"cut\n')
+    from postlens.sources.capture_files import scan_posts_json
+
+    declared = scan_posts_json(spark, folder).cache()
+    assert declared.where("_corrupt_record IS NULL").count() == 1
+    assert declared.where("_corrupt_record IS NOT NULL").count() == 1
+    ok = declared.where("_corrupt_record IS NULL")
+    assert rankings.top_zone_days(ok).count() == 0
+    assert rankings.top_first_hashtags(ok).count() == 0
+    inferred = scan_posts_json(spark, folder, schema=None)
+    assert "timeZone" not in inferred.schema["user"].dataType.fieldNames()
