@@ -346,6 +346,21 @@ def reply_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.reply_chain_roots(read_posts(spark, data_dir))
 
 
+def reply_thread_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replies, repliers and depth of every captured conversation with replies."""
+    return graphs.reply_thread_sizes(read_posts(spark, data_dir))
+
+
+def mention_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author pairs who mention each other, with posts each way."""
+    return graphs.mention_reciprocity(read_posts(spark, data_dir))
+
+
+def hashtag_hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a hashtag jumps to three times its trailing daily level."""
+    return hashtags.hashtag_hourly_bursts(read_posts(spark, data_dir))
+
+
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of texts that are near copies of each other by word similarity."""
     return similarity.near_duplicate_texts(read_posts(spark, data_dir))

@@ -233,3 +233,40 @@ def reply_chain_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFr
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
         F.when(F.col("done"), F.col("steps")).cast("int").alias("depth"),
     )
+
+
+def reply_thread_sizes(posts: DataFrame) -> DataFrame:
+    """Per conversation root with replies: replies, distinct repliers and deepest level.
+
+    Built on ``reply_chain_roots``; posts on reply cycles belong to no thread.
+    """
+    roots = reply_chain_roots(posts).where(F.col("depth") > 0)
+    authors = posts.select(F.col("id").alias("post_id"), F.col("user.id").alias("user_id"))
+    joined = roots.join(authors, "post_id", "left")
+    return joined.groupBy("root_id").agg(
+        F.countDistinct("post_id").alias("replies"),
+        F.countDistinct("user_id").alias("repliers"),
+        F.max("depth").alias("max_depth"),
+    )
+
+
+def mention_reciprocity(posts: DataFrame) -> DataFrame:
+    """Author pairs who mention each other: (user_a < user_b) with posts each way.
+
+    Each direction counts the posts (repeats included) in which one author
+    mentions the other; a pair appears only when both directions occur.
+    """
+    targets = F.array_distinct(
+        F.filter(F.transform("userMentionEntities", lambda m: m["id"]), lambda x: x.isNotNull())
+    )
+    pairs = posts.where(F.col("user.id").isNotNull()).select(
+        F.col("user.id").alias("src"), F.explode(targets).alias("dst")
+    ).where(F.col("src") != F.col("dst"))
+    counts = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    forward = counts.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("user_a"), F.col("dst").alias("user_b"), F.col("n").alias("a_to_b")
+    )
+    backward = counts.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("user_a"), F.col("src").alias("user_b"), F.col("n").alias("b_to_a")
+    )
+    return forward.join(backward, ["user_a", "user_b"])

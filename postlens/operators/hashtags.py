@@ -8,11 +8,11 @@ shuffled, after partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import casefolded_tags, occurrences_and_presence
-from postlens.functions.time import created_time, utc_day
+from postlens.functions.time import created_time, utc_day, utc_hour
 
 
 def all_hashtags_casefolded(posts: DataFrame) -> DataFrame:
@@ -32,6 +32,34 @@ def hashtag_daily_trend(posts: DataFrame) -> DataFrame:
     return per_row.groupBy("created_day", "tag").agg(F.count(F.lit(1)).alias("post_count"))
 
 
+def hashtag_hourly_bursts(
+    posts: DataFrame, trailing_hours: int = 24, min_ratio: float = 3.0, min_posts: int = 5
+) -> DataFrame:
+    """Hours in which a case-folded tag jumps well above its own recent level.
+
+    Per (tag, creation hour): rows containing the tag, and the average hourly
+    count over the ``trailing_hours`` before it (hours without the tag count
+    as zero).  A burst is an hour with at least ``min_posts`` rows and at least
+    ``min_ratio`` times that average.  The window per tag spans hours, so its
+    size is bounded by the captured time span, not by the tag's volume.
+    """
+    hourly = (
+        posts.select(utc_hour(created_time("createdAt")).alias("hour_start"), F.array_distinct(casefolded_tags()).alias("tags"))
+        .where(F.col("hour_start").isNotNull())
+        .select("hour_start", F.explode("tags").alias("tag"))
+        .groupBy("tag", "hour_start")
+        .agg(F.count(F.lit(1)).alias("post_count"))
+    )
+    span = trailing_hours * 3600
+    w = Window.partitionBy("tag").orderBy(F.unix_seconds("hour_start")).rangeBetween(-span, -1)
+    trailing = F.coalesce(F.sum("post_count").over(w), F.lit(0)) / F.lit(float(trailing_hours))
+    scored = hourly.withColumn("trailing_avg", trailing.cast("double"))
+    ratio = F.when(F.col("trailing_avg") > 0, F.col("post_count") / F.col("trailing_avg"))
+    return scored.withColumn("ratio", ratio.cast("double")).where(
+        (F.col("post_count") >= min_posts) & (F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
+    )
+
+
 def tag_pairs(tags) -> F.Column:
     """Every unordered pair of distinct tags of one row, (tag_a < tag_b) by code point."""
     t = F.array_sort(F.array_distinct(tags))

@@ -243,3 +243,21 @@ def test_quantile_ranks(case):
             hi = sum(1 for v in vals if v <= r[col])
             target = q * len(vals)
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+
+
+def test_hourly_bursts(case):
+    posts, rows = case
+    counts = Counter()
+    for r in rows:
+        t = parse_created(r["createdAt"])
+        if t is None:
+            continue
+        for tag in set(tags_of(r)):
+            counts[(tag, t.replace(minute=0, second=0))] += 1
+    want = set()
+    for (tag, hour), n in counts.items():
+        trailing = sum(c for (t2, h2), c in counts.items() if t2 == tag and hour - dt.timedelta(hours=24) <= h2 < hour) / 24
+        if n >= 5 and (trailing == 0 or n >= 3 * trailing):
+            want.add((tag, hour, n))
+    got = {(r["tag"], r["hour_start"], r["post_count"]) for r in hashtags.hashtag_hourly_bursts(posts).collect()}
+    assert got == want
