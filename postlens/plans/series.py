@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.records import number_or_zero, strip_record_separator
 from postlens.functions.text import is_blank
+from postlens.sources.capture_files import STRICT_JSON
 
 LABEL_KEYS = ["idioma", "lugar", "identificador", "hashtag"]
 NUMBER_KEYS = ["cantidad", "numero"]
@@ -32,7 +33,7 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with the parsed ``record`` map (null when the line does not parse)."""
     body = strip_record_separator("line")
     schema = _RECORD_SCHEMA + ", _corrupt_record string"
-    record = F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    record = F.from_json(body, schema, STRICT_JSON)
     ok = body.rlike(r"(?s)^\s*\{.*\}\s*$") & record.isNotNull() & record["_corrupt_record"].isNull()
     return lines.where(~is_blank("line")).select("*", F.when(ok, record).alias("record"))
 
