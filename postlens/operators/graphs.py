@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 from postlens.functions.text import casefolded_tags
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Nodes per partition of the per-node state in iterative jobs.
+NODES_PER_PARTITION = 200_000
+
+
+def _partitions(df: DataFrame, rows: int | None = None) -> int:
+    """Partitions for per-node state: the session's shuffle partitions, fewer for small graphs."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows is None:
+        return configured
+    return max(2, min(configured, math.ceil(rows / NODES_PER_PARTITION)))
 
 
 # PageRank -------------------------------------------------------------------------
@@ -52,55 +60,59 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_iter: int = 200,
+    max_iter: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score uniformly.
 
     ``nodes`` has a ``node`` column, ``edges`` distinct ``src``/``dst``.
-    Iterates until the L1 change of the score vector per iteration is below
-    ``tol``, measured every ``check_every`` iterations to save a job per step.
-    Returns (node, score); scores sum to 1.
+    Iterates ``x <- d * P'x + (1 - d) / n`` over the out-degree-normalised
+    edges, without redistributing dangling mass; for uniform dangling
+    redistribution the PageRank vector is exactly ``x / sum(x)`` at the fixed
+    point, so no global sum is needed per step.  The plan of each step refers
+    to the previous one once, so ``check_every`` steps run as one job before a
+    checkpoint, where the L1 change is measured.  Stops when the change per
+    step is below ``tol``.  Returns (node, score); scores sum to 1.
     """
-    p = _partitions(nodes)
-    nodes = nodes.select("node").repartition(p, "node").checkpoint()
+    nodes = nodes.select("node").checkpoint()
     n = nodes.count()
+    p = _partitions(nodes, n)
+    nodes = nodes.repartition(p, "node").checkpoint()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     weighted = (
         edges.join(out_deg, "src")
-        .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("w"))
+        .select("src", "dst", (F.lit(damping) / F.col("out_degree")).alias("w"))
         .repartition(p, "src")
         .checkpoint()
     )
-    has_out = out_deg.select(F.col("src").alias("node")).repartition(p, "node").checkpoint()
-    rank = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    checked = rank
-    for step in range(1, max_iter + 1):
-        contrib = (
-            weighted.join(rank, weighted.src == rank.node)
-            .groupBy("dst")
-            .agg(F.sum(F.col("score") * F.col("w")).alias("c"))
-        )
-        dangling = rank.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("score"), F.lit(0.0)))
-        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling.scalar()
-        rank = (
-            nodes.join(contrib, nodes.node == contrib.dst, "left")
-            .select("node", (base + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("score"))
-            .checkpoint()
-        )
-        if step % check_every == 0 or step == max_iter:
-            change = (
-                rank.alias("a")
-                .join(checked.alias("b"), "node")
-                .agg(F.sum(F.abs(F.col("a.score") - F.col("b.score"))))
-                .first()[0]
+    teleport = F.lit((1.0 - damping) / n)
+    x = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
+    done = 0
+    while done < max_iter:
+        step = x
+        for _ in range(min(check_every, max_iter - done)):
+            contrib = (
+                weighted.join(step, weighted.src == step.node)
+                .select("dst", (F.col("score") * F.col("w")).alias("c"))
+                .repartition(p, "dst")
+                .groupBy("dst")
+                .agg(F.sum("c").alias("c"))
+            )
+            step = nodes.join(contrib, nodes.node == contrib.dst, "left").select(
+                "node", (teleport + F.coalesce("c", F.lit(0.0))).alias("score")
             )
-            checked = rank
-            if change is not None and change < tol * check_every:
-                break
-    return rank
+            done += 1
+        step = step.checkpoint()
+        change = (
+            step.alias("a").join(x.alias("b"), "node").agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0]
+        )
+        x = step
+        if change is not None and change < tol * check_every:
+            break
+    total = x.agg(F.sum("score")).scalar()
+    return x.select("node", (F.col("score") / total).alias("score"))
 
 
 def mention_pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
@@ -125,7 +137,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     to logarithmically many rounds.  Callers should pass sparse edges (e.g.
     a star per group rather than all pairs).
     """
-    p = _partitions(nodes)
+    nodes = nodes.select("node").checkpoint()
+    p = _partitions(nodes, nodes.count())
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().repartition(p, "src").checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).repartition(p, "node").checkpoint()
@@ -197,8 +210,8 @@ def reply_chain_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFr
     round resolves nothing new, the rest lie on or lead into cycles and get a
     null root and depth.
     """
-    p = _partitions(posts)
-    parents = reply_parents(posts)
+    parents = reply_parents(posts).checkpoint()
+    p = _partitions(posts, parents.count())
     state = parents.select(
         "node",
         F.coalesce("parent", "node").alias("ptr"),
