@@ -259,3 +259,21 @@ FROM (SELECT screen_name, count(*) AS post_count
             FROM posts p)
       GROUP BY 1 ORDER BY post_count DESC, screen_name ASC LIMIT 10)
 """
+
+CLIENT_COUNTS_SQL = """
+SELECT CASE WHEN regexp_matches(source, '(?s)^<a[^>]*>.*?</a>')
+            THEN regexp_extract(source, '(?s)^<a[^>]*>(.*?)</a>', 1) ELSE source END AS client,
+       count(*) AS post_count
+FROM posts GROUP BY 1
+"""
+
+TOP_LINKED_DOMAINS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY post_count DESC, host ASC) AS INTEGER) AS rank, host, post_count
+FROM (SELECT host, count(*) AS post_count
+      FROM (SELECT unnest(list_distinct(list_filter(
+                list_transform(p.urlEntities, lambda u: CASE WHEN contains(u.expandedURL, '://')
+                               THEN lower(regexp_extract(u.expandedURL, '://([^/?#:]*)', 1)) END),
+                lambda h: h IS NOT NULL))) AS host
+            FROM posts p)
+      GROUP BY 1 ORDER BY post_count DESC, host ASC LIMIT 10)
+"""
