@@ -82,14 +82,16 @@ def approx_hashtag_heavy_hitters(
     Each partition keeps a Misra-Gries summary of at most ``counters`` tags
     (memory bounded per task, whatever the number of distinct tags), plus its
     occurrence total.  Summaries are merged by summing per tag, then lowered
-    by the (counters+1)-th largest merged count.  Every estimate undercounts by
+    by the (counters+1)-th largest merged count; the merged summaries (at most
+    ``counters`` per partition) are checkpointed so the summaries are built
+    once for the total, the cut and the result.  Every estimate undercounts by
     at most ``2 N / (counters + 1)``; tags are reported when their estimate
     reaches ``support * N`` minus that bound.
     """
     summaries = tag_occurrences(posts).mapInPandas(
         _misra_gries(counters), "tag string, n long, total long"
     )
-    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
     n_total = merged.where(F.col("tag").isNull()).select(F.sum("total")).scalar()
     tags = merged.where(F.col("tag").isNotNull())
     cut_row = tags.orderBy(F.col("n").desc()).limit(counters + 1)
