@@ -19,7 +19,6 @@ from postlens.functions.text import first_hashtag
 from postlens.functions.time import created_time
 from postlens.operators.projections import filter_nonempty_text
 from postlens.operators.rankings import zone_totals_from_peaks
-from postlens.sources import files
 from postlens.streaming.keyed_table import KeyedTable
 
 
@@ -153,24 +152,33 @@ def dedup_first_arrival(
 ) -> StreamingQuery:
     """Pass on only the first arrival of each post id, as an append-only output.
 
-    Within a batch the earliest received_at of an id wins; an id already
-    passed on by an earlier batch is dropped.  Each batch writes only its own
-    ``batch_id=<id>`` folder (overwritten on replay), and earlier output is the
-    record of ids already seen.
+    A streaming aggregate per id keeps, in Spark's checkpointed state store,
+    the earliest delivery and the first and last micro-batch time it was seen
+    in (``current_timestamp()`` is fixed per batch and restored on replay).
+    In update mode every emitted id was touched by the current batch, so an id
+    is new exactly when its first batch time equals its last; only those rows
+    are passed on.  Each batch therefore costs only its own rows, and within a
+    batch the earliest received_at wins (``dropDuplicates`` would keep an
+    arbitrary row).  Output goes to ``batch_id=<id>`` folders written with
+    overwrite, so a replayed batch replaces its own rows.
     """
-    spark = posts.sparkSession
+    firsts = (
+        posts.select("id", "received_at", "run_id", F.current_timestamp().alias("batch_time"))
+        .groupBy("id")
+        .agg(
+            F.min(F.struct("received_at", "run_id")).alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
+        )
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy("id").agg(F.min(F.struct("received_at", "run_id")).alias("f")).select(
-            "id", "f.received_at", "f.run_id"
+        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        new.select("id", "first.received_at", "first.run_id").write.mode("overwrite").parquet(
+            f"{out_dir}/batch_id={batch_id}"
         )
-        earlier = [n for n in files.list_names(spark, out_dir) if n.startswith("batch_id=") and int(n[9:]) < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{out_dir}/{n}" for n in earlier]).select("id")
-            first = first.join(seen, "id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    return _run(_foreach(posts, on_batch, checkpoint_dir, "append"), trigger, wait)
+    return _run(_foreach(firsts, on_batch, checkpoint_dir, "update"), trigger, wait)
 
 
 def last_post_per_interval_stream(

@@ -211,3 +211,18 @@ def test_sessions_stream_free_batch_matches_session_window(spark, sf001):
     want = rows(sw.select("user_id", F.col("s.start").alias("a"), F.col("s.end").alias("b"), "count"), "user_id", "a", "b", "count")
     got = rows(timeline.user_activity_sessions(posts), "user_id", "session_start", "session_end", "posts")
     assert got == want
+
+
+def test_first_arrival_survives_restart(spark, staged, scratch):
+    posts, _ = staged
+    part = f"{scratch}/in"
+    cut = posts.select(F.unix_micros("received_at").alias("u")).approxQuantile("u", [0.5], 0.0)[0]
+    early = F.unix_micros("received_at") < F.lit(int(cut))
+    stage_in_arrival_order(posts.where(early), part, 2)
+    live.dedup_first_arrival(stream(spark, part), f"{scratch}/d", f"{scratch}/dc", ONCE)
+    stage_in_arrival_order(posts.where(~early), part, 2)
+    live.dedup_first_arrival(stream(spark, part), f"{scratch}/d", f"{scratch}/dc", ONCE)
+    got = spark.read.parquet(f"{scratch}/d")
+    want = posts.groupBy("id").agg(F.min("received_at").alias("received_at"))
+    assert got.count() == got.select("id").distinct().count()
+    assert rows(got, "id", "received_at") == rows(want, "id", "received_at")
