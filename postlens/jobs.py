@@ -432,14 +432,14 @@ def live_user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author/zone influence totals from per-text peaks maintained by a stream."""
     work = new_work_dir(spark, "live_influence")
     live.live_user_influence(_post_stream(spark, data_dir), f"{work}/peaks", f"{work}/checkpoint")
-    return live.user_influence_totals(KeyedTable(spark, f"{work}/peaks", []).read())
+    return live.user_influence_totals(live.read_peaks(spark, f"{work}/peaks"))
 
 
 def upsert_posts_by_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table keyed by post id, merged from the archive stream batch by batch."""
     work = new_work_dir(spark, "posts_by_id")
     live.upsert_posts_by_id(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return KeyedTable(spark, f"{work}/table", ["id"]).read()
+    return live.read_posts_by_id(spark, f"{work}/table")
 
 
 def stream_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ version and changes nothing.  Readers take the newest complete version (one
 with a ``_SUCCESS`` marker).  The merge rule is a grouped aggregate, so null
 keys match each other and a hot key is pre-combined in every task.
 
-Without a transactional table format on the classpath this rewrites the table
-per batch; it suits result tables (counts per language, per hashtag and hour,
-per author) whose size does not grow with the raw feed.
+Rewriting suits result tables whose size does not grow with the feed (counts
+per language, per hashtag and hour).  Tables that grow with the feed (one row
+per post id or per text) use deltas instead: each batch writes only the keys
+it changed to ``<path>/delta/batch_id=<id>`` (overwritten on replay), readers
+reduce base and deltas with the table's merge rule, and ``compact`` folds the
+deltas into a new base version.  A batch then costs only its own rows.
 """
 
 from __future__ import annotations
@@ -79,3 +82,31 @@ class KeyedTable:
             F.max_by(F.struct(*value_cols), F.col(_PRIORITY)).alias("_v")
         )
         self._commit(merged.select(*self.keys, "_v.*"), batch_id)
+
+    # Deltas: tables that grow with the feed -------------------------------------------
+
+    def write_delta(self, changed: DataFrame, batch_id: int) -> None:
+        """Record the rows a batch changed; a replayed batch overwrites its own delta."""
+        changed.write.mode("overwrite").parquet(f"{self.path}/delta/batch_id={batch_id}")
+
+    def _deltas(self, after: int | None) -> list[str]:
+        names = files.list_names(self.spark, f"{self.path}/delta")
+        ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+        return [f"{self.path}/delta/batch_id={i}" for i in ids if after is None or i > after]
+
+    def read_merged(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Base version (if any) and every later delta, reduced by ``combine``."""
+        versions = self.versions()
+        base_version = versions[-1] if versions else None
+        paths = self._deltas(base_version)
+        if base_version is not None:
+            paths.insert(0, self._version_path(base_version))
+        if not paths:
+            return None
+        return combine(self.spark.read.parquet(*paths))
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Fold the deltas up to ``batch_id`` into a new base version."""
+        merged = self.read_merged(combine)
+        if merged is not None:
+            self._commit(merged, batch_id)

@@ -2,9 +2,9 @@
 
 Each function starts a checkpointed streaming query over a post stream and
 keeps a result table up to date.  Counting queries keep their running totals
-in Spark's state store and push every batch's output into a ``KeyedTable``;
-the per-text peaks, the post-id upsert and the first-arrival filter merge each
-micro-batch into their tables directly.  All of them give the same final
+in Spark's state store and push every batch's output into a ``KeyedTable``:
+small result tables are rewritten per batch, tables that grow with the feed
+(per-text peaks, one row per post id) receive only the changed keys as deltas.  All of them give the same final
 table whatever the batch sizes, and a batch replayed after a restart changes
 nothing.
 """
@@ -86,18 +86,8 @@ def sliding_language_counts(
     return _run(_foreach(counts, lambda df, bid: table.upsert_latest(df, bid), checkpoint_dir), trigger, wait)
 
 
-def _peaks(batch: DataFrame) -> DataFrame:
-    kept = filter_nonempty_text(batch).select(
-        F.col("user.screenName").alias("screen_name"),
-        F.col("user.timeZone").alias("time_zone"),
-        "text",
-        F.col("user.favouritesCount").alias("peak_favourites"),
-        F.col("user.followersCount").alias("peak_followers"),
-    )
-    return _max_peaks(kept)
-
-
-def _max_peaks(rows: DataFrame) -> DataFrame:
+def max_peaks(rows: DataFrame) -> DataFrame:
+    """Merge rule of the per-text peak table: the largest counters per (author, zone, text)."""
     return rows.groupBy("screen_name", "time_zone", "text").agg(
         F.max("peak_favourites").alias("peak_favourites"), F.max("peak_followers").alias("peak_followers")
     )
@@ -108,16 +98,25 @@ def live_user_influence(
 ) -> StreamingQuery:
     """Keep per-(author, zone, text) counter peaks up to date from the stream.
 
-    A peak is only ever replaced by a larger value, so replaying a batch
-    changes nothing.  ``user_influence_totals`` turns the table into both
-    influence rankings' totals at any time.
+    The running peaks live in Spark's state store; every batch writes the
+    peaks it changed as a delta of the peak table, and a peak only ever grows,
+    so replaying a batch changes nothing.  ``read_peaks`` merges the table and
+    ``user_influence_totals`` turns it into both influence rankings' totals.
     """
+    kept = filter_nonempty_text(posts).select(
+        F.col("user.screenName").alias("screen_name"),
+        F.col("user.timeZone").alias("time_zone"),
+        "text",
+        F.col("user.favouritesCount").alias("peak_favourites"),
+        F.col("user.followersCount").alias("peak_followers"),
+    )
     table = KeyedTable(posts.sparkSession, peaks_dir, ["screen_name", "time_zone", "text"])
+    return _run(_foreach(max_peaks(kept), lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_peaks(batch), batch_id, _max_peaks)
 
-    return _run(_foreach(posts, merge, checkpoint_dir, "append"), trigger, wait)
+def read_peaks(spark, peaks_dir: str) -> DataFrame | None:
+    """The merged per-text peak table."""
+    return KeyedTable(spark, peaks_dir, ["screen_name", "time_zone", "text"]).read_merged(max_peaks)
 
 
 def user_influence_totals(peaks: DataFrame) -> DataFrame:
@@ -125,7 +124,8 @@ def user_influence_totals(peaks: DataFrame) -> DataFrame:
     return zone_totals_from_peaks(peaks)
 
 
-def _best_delivery(rows: DataFrame) -> DataFrame:
+def best_delivery(rows: DataFrame) -> DataFrame:
+    """Merge rule of the post-id table: latest received_at, then largest counters."""
     best = rows.groupBy("id").agg(F.max(F.struct("received_at", "retweetCount", "favoriteCount")).alias("b"))
     return best.select("id", "b.*")
 
@@ -136,15 +136,18 @@ def upsert_posts_by_id(
     """Merge each micro-batch into a table keyed by post id; newer deliveries replace older.
 
     Newer means a later received_at, or the same and larger (retweetCount,
-    favoriteCount).  The merge is a max, so a replayed batch changes nothing.
+    favoriteCount).  The current row per id lives in the state store; each
+    batch writes the ids it changed as a delta, and the merge rule is a max,
+    so a replayed batch changes nothing.  ``read_posts_by_id`` merges it.
     """
+    rows = posts.select("id", "received_at", "retweetCount", "favoriteCount")
     table = KeyedTable(posts.sparkSession, table_dir, ["id"])
+    return _run(_foreach(best_delivery(rows), lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("id", "received_at", "retweetCount", "favoriteCount")
-        table.merge(_best_delivery(rows), batch_id, _best_delivery)
 
-    return _run(_foreach(posts, merge, checkpoint_dir, "append"), trigger, wait)
+def read_posts_by_id(spark, table_dir: str) -> DataFrame | None:
+    """The merged post-id table."""
+    return KeyedTable(spark, table_dir, ["id"]).read_merged(best_delivery)
 
 
 def dedup_first_arrival(

@@ -89,13 +89,13 @@ def test_sliding_language_counts_equal_batch(spark, staged, scratch):
 def test_live_influence_upsert_and_dedup_equal_batch(spark, staged, scratch):
     posts, folder = staged
     live.live_user_influence(stream(spark, folder), f"{scratch}/p", f"{scratch}/pc", ONCE)
-    got = live.user_influence_totals(KeyedTable(spark, f"{scratch}/p", []).read())
+    got = live.user_influence_totals(live.read_peaks(spark, f"{scratch}/p"))
     cols = ("screen_name", "time_zone", "total_favourites", "total_followers", "distinct_texts")
     assert rows(got, *cols) == rows(rankings.user_zone_totals(posts), *cols)
 
     live.upsert_posts_by_id(stream(spark, folder), f"{scratch}/u", f"{scratch}/uc", ONCE)
     cols = ("id", "received_at", "retweetCount", "favoriteCount")
-    got = KeyedTable(spark, f"{scratch}/u", ["id"]).read()
+    got = live.read_posts_by_id(spark, f"{scratch}/u")
     assert rows(got, *cols) == rows(deliveries.latest_delivery_per_post(posts), *cols)
 
     live.dedup_first_arrival(stream(spark, folder), f"{scratch}/d", f"{scratch}/dc", ONCE)
@@ -226,3 +226,20 @@ def test_first_arrival_survives_restart(spark, staged, scratch):
     want = posts.groupBy("id").agg(F.min("received_at").alias("received_at"))
     assert got.count() == got.select("id").distinct().count()
     assert rows(got, "id", "received_at") == rows(want, "id", "received_at")
+
+
+def test_delta_table_compacts_and_replays(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/dt", ["id"])
+    a = spark.createDataFrame([(1, 5), (2, 7)], "id int, v int")
+    b = spark.createDataFrame([(1, 9), (3, 1)], "id int, v int")
+
+    def combine(df):
+        return df.groupBy("id").agg(F.max("v").alias("v"))
+
+    table.write_delta(a, 0)
+    table.write_delta(b, 1)
+    table.write_delta(b, 1)
+    assert rows(table.read_merged(combine), "id", "v") == [(1, 9), (2, 7), (3, 1)]
+    table.compact(combine, 1)
+    table.write_delta(spark.createDataFrame([(2, 8)], "id int, v int"), 2)
+    assert rows(table.read_merged(combine), "id", "v") == [(1, 9), (2, 8), (3, 1)]
