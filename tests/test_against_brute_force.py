@@ -261,3 +261,25 @@ def test_hourly_bursts(case):
             want.add((tag, hour, n))
     got = {(r["tag"], r["hour_start"], r["post_count"]) for r in hashtags.hashtag_hourly_bursts(posts).collect()}
     assert got == want
+
+
+def test_daily_trend_and_late_arrivals(case):
+    posts, rows = case
+    trend = Counter()
+    runs = defaultdict(lambda: [0, 0, 0, None])
+    for r in rows:
+        t = parse_created(r["createdAt"])
+        stats = runs[r["run_id"]]
+        stats[0] += 1
+        if t is None:
+            continue
+        for tag in set(tags_of(r)):
+            trend[(t.date(), tag)] += 1
+        delay = (r["received_at"].replace(tzinfo=None) - t) // dt.timedelta(seconds=1)
+        stats[1] += 1
+        stats[2] += delay > 3600
+        stats[3] = delay if stats[3] is None else max(stats[3], delay)
+    got = {(r["created_day"], r["tag"]): r["post_count"] for r in hashtags.hashtag_daily_trend(posts).collect()}
+    assert got == dict(trend)
+    late = {r["run_id"]: [r["rows"], r["timed_rows"], r["late_rows"], r["max_delay_seconds"]] for r in timeline.late_arrival_report(posts).collect()}
+    assert late == {k: v for k, v in runs.items()}
