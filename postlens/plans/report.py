@@ -261,6 +261,25 @@ def analysis_report(posts: DataFrame, result_dir: str, fmt: str = "lines") -> Da
     return report.select(*REPORT_COLUMNS)
 
 
+def report_from_location(
+    spark, input_path: str, result_dir: str, input_format: str = "parquet", fmt: str = "lines"
+) -> DataFrame:
+    """Read an archive from ``input_path`` and write its five rankings under ``result_dir``.
+
+    ``input_format`` is ``parquet`` (the archive layout) or ``json`` (capture
+    files of JSON lines, read with the declared schema; malformed lines are
+    left out).
+    """
+    from postlens.schema import POST_SCHEMA
+    from postlens.sources.capture_files import scan_posts_json
+
+    if input_format == "json":
+        posts = scan_posts_json(spark, input_path).where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    else:
+        posts = spark.read.schema(POST_SCHEMA).parquet(input_path)
+    return analysis_report(posts, result_dir, fmt)
+
+
 def report_per_run(posts: DataFrame, result_dir: str) -> DataFrame:
     """The five rankings of every capture run in one pass, written partitioned by run."""
     spark = posts.sparkSession

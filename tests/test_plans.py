@@ -195,3 +195,17 @@ def test_scan_posts_json_declared_and_inferred(spark, scratch):
     assert rankings.top_first_hashtags(ok).count() == 0
     inferred = scan_posts_json(spark, folder, schema=None)
     assert "timeZone" not in inferred.schema["user"].dataType.fieldNames()
+
+
+def test_report_from_json_capture_files(spark, scratch):
+    # Made-up capture file in the feed's JSON layout, with a cut-off last line.
+    folder = f"{scratch}/capture"
+    os.makedirs(folder)
+    with open(f"{folder}/index.txt", "w", encoding="utf-8") as fh:
+        fh.write('{"id":1,"text":"a #x","user":{"screenName":"ana","lang":"es","timeZone":"Madrid","followersCount":3},'
+                 '"hashtagEntities":[{"text":"x"}],"createdAt":"Jan 5, 2016 9:00:00 AM"}\n')
+        fh.write('{"id":2,"text":"b","user":{"screenName":"bo","lang":"en"}}\n{"id":3,"te')
+    got = report.report_from_location(spark, folder, f"{scratch}/out", input_format="json").collect()
+    langs = {(r["label"], r["value"]) for r in got if r["analysis"] == "languages"}
+    assert langs == {("es", 1), ("en", 1)}
+    assert sorted(os.listdir(f"{scratch}/out")) == ["Hashtags", "Idiomas", "InfluenciaFavoritos", "InfluenciaSeguidores", "Lugares"]
