@@ -101,9 +101,20 @@ def matches_alternatives(text: Column | str, alternatives: Column) -> Column:
     return F.when(_col(text).isNull(), F.lit(False)).otherwise(F.coalesce(hit, F.lit(False)))
 
 
-def matches_keyword(text: Column | str, keyword: str) -> Column:
-    """Keyword filter for one typed keyword (see ``keyword_alternatives``)."""
-    return matches_alternatives(text, keyword_alternatives(F.lit(keyword)))
+def alternatives_literal(alternatives: list[list[str]]) -> Column:
+    """Parsed keyword alternatives as a constant ``array<array<string>>`` column."""
+    return F.array(*[F.array(*[F.lit(tok) for tok in alt]) for alt in alternatives]).cast("array<array<string>>")
+
+
+def matches_keyword(text: Column | str, keyword: str | list[list[str]]) -> Column:
+    """Keyword filter for one typed keyword (see ``keyword_alternatives``).
+
+    Pass the alternatives already parsed (``postlens.streaming.capture.
+    validate_keyword``) to keep the keyword out of the per-row work.
+    """
+    if isinstance(keyword, str):
+        return matches_alternatives(text, keyword_alternatives(F.lit(keyword)))
+    return matches_alternatives(text, alternatives_literal(keyword))
 
 
 def link_host(url: Column | str) -> Column:

@@ -45,8 +45,14 @@ def filter_nonempty_text(posts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def filter_keyword(posts: DataFrame, keyword: str, text: str = "text") -> DataFrame:
-    """Keep posts whose text matches a typed keyword with comma-separated alternatives."""
-    return posts.where(matches_keyword(text, keyword))
+    """Keep posts whose text matches a typed keyword with comma-separated alternatives.
+
+    The keyword is parsed once; a keyword without tokens raises ValueError.
+    """
+    from postlens.streaming.capture import validate_keyword
+
+    alternatives = validate_keyword(posts.sparkSession, keyword)
+    return posts.where(matches_keyword(text, alternatives))
 
 
 def filter_alternatives(posts: DataFrame, alternatives: Column, text: str = "text") -> DataFrame:
