@@ -44,6 +44,11 @@ def is_blank(text: Column | str) -> Column:
     return _col(text).rlike(r"^[ \t\r]*$")
 
 
+def is_whitespace_only(text: Column | str) -> Column:
+    """True for empty text or text made only of (Unicode) whitespace."""
+    return _col(text).rlike(r"(?U)^\s*$")
+
+
 def casefolded_tags(entities: Column | str = "hashtagEntities") -> Column:
     """Lower-cased texts of a hashtag entity array, null texts skipped.
 
