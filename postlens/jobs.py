@@ -506,11 +506,13 @@ def capture_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def microbatch_capture_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per micro-batch and run: lines received, blank, malformed, parsed and archived."""
+    """Per micro-batch and run: posts received and archived, distinct posts, arrival span."""
     work = new_work_dir(spark, "capture_stats")
-    runs = read_capture_runs(spark, data_dir).where(F.col("archive_format") == "json").select("run_id", "keyword")
-    query = capture.capture_with_stats(
-        _line_stream(spark, data_dir), runs, f"{work}/archive", f"{work}/stats", f"{work}/checkpoint", interval=None
+    query = capture.archive_with_stats(
+        _post_stream(spark, data_dir), f"{work}/archive", f"{work}/stats", f"{work}/checkpoint", interval=None
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/stats")
+    stats = spark.read.parquet(f"{work}/stats")
+    return stats.select(
+        "batch_id", "run_id", "received", "archived", "distinct_posts", "first_received_at", "last_received_at", "written_at"
+    )

@@ -243,3 +243,14 @@ def test_delta_table_compacts_and_replays(spark, scratch):
     table.compact(combine, 1)
     table.write_delta(spark.createDataFrame([(2, 8)], "id int, v int"), 2)
     assert rows(table.read_merged(combine), "id", "v") == [(1, 9), (2, 8), (3, 1)]
+
+
+def test_archive_with_stats_counts_every_batch(spark, staged, scratch):
+    posts, folder = staged
+    q = capture.archive_with_stats(stream(spark, folder), f"{scratch}/a", f"{scratch}/s", f"{scratch}/c", None)
+    q.awaitTermination()
+    stats = spark.read.parquet(f"{scratch}/s")
+    assert stats.select("batch_id").distinct().count() == 5
+    total = stats.agg(F.sum("received"), F.sum("archived")).first()
+    assert total[0] == total[1] == posts.count()
+    assert spark.read.parquet(f"{scratch}/a").count() == posts.count()
