@@ -28,13 +28,14 @@ from postlens.plans import archive, report, runs, series, sql
 from postlens.session import new_work_dir
 from postlens.streaming import capture, live
 from postlens.streaming.keyed_table import KeyedTable
-from postlens.sources import capture_files
+from postlens.sources import capture_files, files
 from postlens.sources.tables import (
     read_capture_lines,
     read_capture_runs,
     read_post_labels,
     read_posts,
     read_report_lines,
+    stream_location,
 )
 
 
@@ -392,60 +393,81 @@ def user_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # pick up new archive files as captures write them.
 
 
+# Files per micro-batch when an archive is replayed as a stream.
+REPLAY_FILES_PER_BATCH = 8
+
+
 def _post_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.stream_posts(spark, data_dir, max_files_per_trigger=1, glob="posts.parquet")
+    folder, glob = stream_location(spark, data_dir, "posts")
+    return capture.stream_posts(spark, folder, max_files_per_trigger=REPLAY_FILES_PER_BATCH, glob=glob)
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture.stream_line_table(spark, data_dir, max_files_per_trigger=1, glob="capture_lines.parquet")
+    folder, glob = stream_location(spark, data_dir, "capture_lines")
+    return capture.stream_line_table(spark, folder, max_files_per_trigger=REPLAY_FILES_PER_BATCH, glob=glob)
+
+
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:
+    """A stream result, or an empty table of the same shape when the stream saw no rows."""
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
 def live_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running posts per author language, kept by a checkpointed stream."""
     work = new_work_dir(spark, "live_languages")
     live.live_language_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return KeyedTable(spark, f"{work}/table", ["lang"]).read()
+    return _or_empty(spark, KeyedTable(spark, f"{work}/table", ["lang"]).read(), "lang string, post_count bigint")
 
 
 def live_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running posts per first hashtag, kept by a checkpointed stream."""
     work = new_work_dir(spark, "live_hashtags")
     live.live_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return KeyedTable(spark, f"{work}/table", ["hashtag"]).read()
+    return _or_empty(spark, KeyedTable(spark, f"{work}/table", ["hashtag"]).read(), "hashtag string, post_count bigint")
 
 
 def windowed_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per first hashtag per event-time hour, kept by a checkpointed stream."""
     work = new_work_dir(spark, "hourly_hashtags")
     live.windowed_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return KeyedTable(spark, f"{work}/table", ["window_start", "hashtag"]).read()
+    table = KeyedTable(spark, f"{work}/table", ["window_start", "hashtag"]).read()
+    return _or_empty(spark, table, "window_start timestamp, hashtag string, post_count bigint")
 
 
 def sliding_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per author language in one-hour windows sliding every 15 minutes."""
     work = new_work_dir(spark, "sliding_languages")
     live.sliding_language_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return KeyedTable(spark, f"{work}/table", ["window_start", "lang"]).read()
+    table = KeyedTable(spark, f"{work}/table", ["window_start", "lang"]).read()
+    return _or_empty(spark, table, "window_start timestamp, lang string, post_count bigint")
 
 
 def live_user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Author/zone influence totals from per-text peaks maintained by a stream."""
     work = new_work_dir(spark, "live_influence")
     live.live_user_influence(_post_stream(spark, data_dir), f"{work}/peaks", f"{work}/checkpoint")
-    return live.user_influence_totals(live.read_peaks(spark, f"{work}/peaks"))
+    peaks = _or_empty(
+        spark,
+        live.read_peaks(spark, f"{work}/peaks"),
+        "screen_name string, time_zone string, text string, peak_favourites bigint, peak_followers bigint",
+    )
+    return live.user_influence_totals(peaks)
 
 
 def upsert_posts_by_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table keyed by post id, merged from the archive stream batch by batch."""
     work = new_work_dir(spark, "posts_by_id")
     live.upsert_posts_by_id(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return live.read_posts_by_id(spark, f"{work}/table")
+    table = live.read_posts_by_id(spark, f"{work}/table")
+    return _or_empty(spark, table, "id bigint, received_at timestamp, retweetCount bigint, favoriteCount bigint")
 
 
 def stream_dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each post id from the archive stream."""
     work = new_work_dir(spark, "first_arrivals")
     live.dedup_first_arrival(_post_stream(spark, data_dir), f"{work}/out", f"{work}/checkpoint")
+    if not files.exists(spark, f"{work}/out"):
+        return spark.createDataFrame([], "id bigint, received_at timestamp, run_id bigint")
     return spark.read.parquet(f"{work}/out").select("id", "received_at", "run_id")
 
 

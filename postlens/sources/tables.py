@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.schema import POST_SCHEMA
+from postlens.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,3 +41,16 @@ def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_post_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "post_labels")
+
+
+def stream_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream over a table reads: (folder, file-name filter or None).
+
+    A table kept as a folder of files is streamed directly, picking up files
+    as they land; a table kept as a single file is streamed from its folder
+    with a filter on its file name, since a file stream reads folders.
+    """
+    path = table_path(data_dir, name)
+    if files.is_dir(spark, path):
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"
