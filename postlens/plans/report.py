@@ -232,6 +232,40 @@ def write_report_folders(report: DataFrame, result_dir: str, fmt: str = "lines")
         list(pool.map(write_one, RANKINGS))
 
 
+def write_ranking(ranking: DataFrame, keys: Sequence[str], columns: Sequence[str], path: str, order: str = "rank") -> None:
+    """Write one ranking as a single text file of result lines, in ranking order.
+
+    ``keys`` are the JSON keys of a line and ``columns`` the ranking columns
+    that fill them, e.g. ``("idioma", "cantidad")`` and ``("lang", "post_count")``.
+    Meant for rankings already cut to their top rows.
+    """
+    line = ranking_line(list(keys), [F.col(c) for c in columns])
+    ranking.select(F.col(order).alias("_order"), line.alias("line")).repartition(1).sortWithinPartitions(
+        "_order"
+    ).select("line").write.mode("errorifexists").text(path)
+
+
+def capture_then_report_run(spark, lines: DataFrame, keyword: str, run_dir: str) -> DataFrame:
+    """Capture one keyword from a line stream until the source is drained, then report on it.
+
+    The archive and checkpoint go to ``run_dir/archive`` and ``run_dir/checkpoint``
+    and the five rankings to ``run_dir/results``; the run folder must be new,
+    so no earlier capture or report is ever replaced.  Returns the stacked
+    rankings.
+    """
+    from postlens.schema import FEED_POST_SCHEMA
+    from postlens.streaming import capture
+
+    run_dir = run_dir.rstrip("/")
+    files.require_new_or_empty(spark, run_dir)
+    capture.capture_run(spark, lines, keyword, f"{run_dir}/archive", f"{run_dir}/checkpoint")
+    if files.exists(spark, f"{run_dir}/archive"):
+        posts = spark.read.parquet(f"{run_dir}/archive")
+    else:
+        posts = spark.createDataFrame([], FEED_POST_SCHEMA)
+    return analysis_report(posts, f"{run_dir}/results")
+
+
 def write_run_report_folders(report: DataFrame, result_dir: str) -> None:
     """Write a per-run stacked report as ranking files, one folder per run and ranking.
 

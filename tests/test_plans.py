@@ -209,3 +209,28 @@ def test_report_from_json_capture_files(spark, scratch):
     langs = {(r["label"], r["value"]) for r in got if r["analysis"] == "languages"}
     assert langs == {("es", 1), ("en", 1)}
     assert sorted(os.listdir(f"{scratch}/out")) == ["Hashtags", "Idiomas", "InfluenciaFavoritos", "InfluenciaSeguidores", "Lugares"]
+
+
+def test_write_single_ranking(spark, edge_posts, scratch):
+    report.write_ranking(rankings.top_languages(edge_posts), ["idioma", "cantidad"], ["lang", "post_count"], f"{scratch}/Idiomas")
+    lines = [r["value"] for r in spark.read.text(f"{scratch}/Idiomas").collect()]
+    assert lines == ['{"idioma":"es","cantidad":"4"},', '{"idioma":"en","cantidad":"2"},',
+                     '{"idioma":"fr","cantidad":"1"},', '{"idioma":"null","cantidad":"1"},']
+
+
+def test_capture_then_report_one_run(spark, scratch):
+    # Made-up capture file: two matching posts, one other post and a junk line.
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    with open(f"{feed}/index.txt", "w", encoding="utf-8") as fh:
+        fh.write('{"id":1,"text":"apple pie","user":{"screenName":"ana","lang":"es"}}\n')
+        fh.write('{"id":2,"text":"pear","user":{"screenName":"bo","lang":"en"}}\n')
+        fh.write("not a post\n")
+        fh.write('{"id":3,"text":"Apple!","user":{"screenName":"cy","lang":"es"}}\n')
+    from postlens.streaming.capture import stream_line_files
+
+    got = report.capture_then_report_run(spark, stream_line_files(spark, feed), "apple", f"{scratch}/run-1").collect()
+    assert {(r["label"], r["value"]) for r in got if r["analysis"] == "languages"} == {("es", 2)}
+    assert sorted(os.listdir(f"{scratch}/run-1")) == ["archive", "checkpoint", "results"]
+    with pytest.raises(FileExistsError):
+        report.capture_then_report_run(spark, stream_line_files(spark, feed), "apple", f"{scratch}/run-1")
