@@ -117,6 +117,16 @@ def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_terms(read_posts(spark, data_dir))
 
 
+def top_terms_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent words of each capture run."""
+    return rankings.top_terms_per_run(read_posts(spark, data_dir))
+
+
+def author_reach_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authors and summed latest follower counters per time zone and day."""
+    return timeline.author_reach_by_zone(read_posts(spark, data_dir))
+
+
 def project_post_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat ranking columns of every post row."""
     return projections.project_post_fields(read_posts(spark, data_dir))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postlens.functions.text import client_name, first_hashtag, link_host, occurrences_and_presence, tokens
 from postlens.functions.time import day_prefix
 from postlens.operators.aggregates import (
+    top_k_per_group,
     collapse_repeats,
     count_by_composite_key,
     count_by_key,
@@ -171,6 +172,21 @@ def term_counts(posts: DataFrame) -> DataFrame:
     )
 
 
+def top_terms_per_run(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent case-folded words of each capture run.
+
+    Shows what each keyword actually pulled in.  Per-run ranks use a window
+    with a per-task group limit before its shuffle, so a run holding a third
+    of all rows still sends at most ``k`` rows per task.
+    """
+    per_row = posts.select("run_id", F.inline(occurrences_and_presence(tokens("text"))))
+    counts = per_row.groupBy("run_id", F.col("value").alias("term")).agg(
+        F.sum("occ").cast("long").alias("occurrences"), F.sum("present").cast("long").alias("post_count")
+    )
+    ranked = top_k_per_group(counts, ["run_id"], "occurrences", ["term"], k)
+    return ranked.select("run_id", "rank", "term", "occurrences", "post_count")
+
+
 def top_terms(posts: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent case-folded word tokens across all texts."""
     ranked = top_k(term_counts(posts), "occurrences", ["term"], k)

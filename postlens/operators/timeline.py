@@ -106,3 +106,26 @@ def user_activity_sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame
         F.timestamp_micros(F.col("last_t") + gap_us).alias("session_end"),
         F.col("posts").cast("long").alias("posts"),
     )
+
+
+def author_reach_by_zone(posts: DataFrame) -> DataFrame:
+    """Per (author time zone, UTC creation day): distinct authors and their summed followers.
+
+    Each author counts once per zone and day, with the follower counter of
+    their latest delivery that day (latest received_at, then largest post id);
+    missing counters add nothing.  A rough reach estimate per region and day.
+    """
+    dated = posts.select(
+        F.col("user.timeZone").alias("time_zone"),
+        utc_day(created_time("createdAt")).alias("created_day"),
+        F.col("user.id").alias("user_id"),
+        F.col("user.followersCount").alias("followers"),
+        "received_at",
+        "id",
+    ).where(F.col("time_zone").isNotNull() & F.col("created_day").isNotNull() & F.col("user_id").isNotNull())
+    per_author = dated.groupBy("time_zone", "created_day", "user_id").agg(
+        F.max_by("followers", F.struct("received_at", "id")).alias("followers")
+    )
+    return per_author.groupBy("time_zone", "created_day").agg(
+        F.count(F.lit(1)).alias("authors"), F.sum("followers").alias("follower_reach")
+    )

@@ -283,3 +283,36 @@ def test_daily_trend_and_late_arrivals(case):
     assert got == dict(trend)
     late = {r["run_id"]: [r["rows"], r["timed_rows"], r["late_rows"], r["max_delay_seconds"]] for r in timeline.late_arrival_report(posts).collect()}
     assert late == {k: v for k, v in runs.items()}
+
+
+def test_terms_per_run_and_reach(case):
+    posts, rows = case
+    token = re.compile(r"[^\W]+", re.UNICODE)
+    occ = defaultdict(Counter)
+    for r in rows:
+        if r["text"] is not None:
+            occ[r["run_id"]].update(token.findall(r["text"].lower()))
+    got = defaultdict(list)
+    for r in rankings.top_terms_per_run(posts).collect():
+        got[r["run_id"]].append((r["rank"], r["term"], r["occurrences"]))
+    for run_id, items in got.items():
+        items.sort()
+        want = sorted(occ[run_id].items(), key=lambda x: (-x[1], x[0]))[:20]
+        assert [(t, n) for _, t, n in items] == want
+    latest = {}
+    for r in rows:
+        u, t = r["user"], parse_created(r["createdAt"])
+        if not u or u["id"] is None or u["timeZone"] is None or t is None:
+            continue
+        key = (u["timeZone"], t.date(), u["id"])
+        order = (r["received_at"], r["id"])
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, u["followersCount"])
+    reach = defaultdict(lambda: [0, None])
+    for (zone, day, _), (_, fol) in latest.items():
+        entry = reach[(zone, day)]
+        entry[0] += 1
+        if fol is not None:
+            entry[1] = (entry[1] or 0) + fol
+    got_reach = {(r["time_zone"], r["created_day"]): [r["authors"], r["follower_reach"]] for r in timeline.author_reach_by_zone(posts).collect()}
+    assert got_reach == dict(reach)
