@@ -233,6 +233,11 @@ def retweet_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.retweet_cascades(read_posts(spark, data_dir))
 
 
+def retweet_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retweets of each captured original within an hour, a day and a week."""
+    return deliveries.retweet_velocity(read_posts(spark, data_dir))
+
+
 def repeated_texts_across_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts posted by at least five distinct authors."""
     return deliveries.repeated_texts_across_users(read_posts(spark, data_dir))

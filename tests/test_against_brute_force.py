@@ -316,3 +316,30 @@ def test_terms_per_run_and_reach(case):
             entry[1] = (entry[1] or 0) + fol
     got_reach = {(r["time_zone"], r["created_day"]): [r["authors"], r["follower_reach"]] for r in timeline.author_reach_by_zone(posts).collect()}
     assert got_reach == dict(reach)
+
+
+def test_retweet_velocity(case):
+    posts, rows = case
+    t0 = {}
+    for r in rows:
+        t = parse_created(r["createdAt"])
+        if t is not None:
+            t0[r["id"]] = min(t0.get(r["id"], t), t)
+    first = {}
+    for r in rows:
+        rs, t = r["retweetedStatus"], parse_created(r["createdAt"])
+        if rs and rs["id"] is not None and t is not None:
+            key = (rs["id"], r["id"])
+            first[key] = min(first.get(key, t), t)
+    want = defaultdict(lambda: [0, 0, 0, 0])
+    for (orig, _), t in first.items():
+        if orig not in t0:
+            continue
+        d = (t - t0[orig]).total_seconds()
+        w = want[orig]
+        w[0] += d <= 3600
+        w[1] += d <= 86400
+        w[2] += d <= 7 * 86400
+        w[3] += 1
+    got = {r["original_id"]: [r["retweets_1h"], r["retweets_1d"], r["retweets_7d"], r["retweets"]] for r in deliveries.retweet_velocity(posts).collect()}
+    assert got == dict(want)
