@@ -151,9 +151,14 @@ def report_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_report_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five rankings over every well-formed post of the raw capture lines."""
-    posts = capture_files.parsed_posts(read_capture_lines(spark, data_dir))
-    return report.analysis_report(posts, new_work_dir(spark, "report_from_lines"))
+    """The five rankings over every well-formed post of the raw capture lines.
+
+    Malformed lines are set aside, with their position, next to the rankings.
+    """
+    work = new_work_dir(spark, "report_from_lines")
+    lines = read_capture_lines(spark, data_dir)
+    capture_files.malformed_lines(lines).write.parquet(f"{work}/malformed")
+    return report.analysis_report(capture_files.parsed_posts(lines), f"{work}/rankings")
 
 
 # Hashtags -----------------------------------------------------------------------
@@ -212,10 +217,9 @@ def latest_delivery_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current profile per author, written as a table keyed by user id."""
-    profiles = deliveries.user_latest_profile(read_posts(spark, data_dir))
-    out = new_work_dir(spark, "user_profiles")
-    profiles.repartition("user_id").sortWithinPartitions("user_id").write.parquet(out)
-    return spark.read.parquet(out)
+    table = KeyedTable(spark, new_work_dir(spark, "user_profiles"), ["user_id"])
+    deliveries.upsert_profiles(table, deliveries.user_latest_profile(read_posts(spark, data_dir)), version=0)
+    return table.read()
 
 
 def screen_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,8 +257,9 @@ def archive_by_creation_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON capture runs converted to the Parquet archive layout."""
+    work = new_work_dir(spark, "json_archive")
     return archive.archive_json_to_parquet(
-        read_capture_lines(spark, data_dir), read_capture_runs(spark, data_dir), new_work_dir(spark, "json_archive")
+        read_capture_lines(spark, data_dir), read_capture_runs(spark, data_dir), f"{work}/archive", f"{work}/malformed"
     )
 
 
@@ -509,12 +514,19 @@ def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> list[tu
             continue
         lines = _line_stream(spark, data_dir).where(F.col("run_id") == run_id)
         archive = f"{work}/archive/run_id={run_id}"
-        query = capture.capture_run(
-            spark, lines, keyword, archive, f"{work}/checkpoints/run_id={run_id}", wait=False
+        queries = capture.capture_run(
+            spark,
+            lines,
+            keyword,
+            archive,
+            f"{work}/checkpoints/run_id={run_id}",
+            wait=False,
+            quarantine_dir=f"{work}/malformed/run_id={run_id}",
         )
-        started.append((run_id, archive, query))
-    for _, _, query in started:
-        query.awaitTermination()
+        started.append((run_id, archive, queries))
+    for _, _, queries in started:
+        for query in queries:
+            query.awaitTermination()
     return [(run_id, archive) for run_id, archive, _ in started]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.functions.time import created_time, utc_day
 from postlens.operators.deliveries import latest_rows_per_post
 from postlens.schema import POST_SCHEMA
-from postlens.sources.capture_files import parsed_posts
+from postlens.sources.capture_files import malformed_lines, parsed_posts
 
 # Micro-second timestamps keep received_at exact through JSON.
 _JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -33,15 +33,20 @@ def archive_by_creation_day(posts: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-def archive_json_to_parquet(lines: DataFrame, runs: DataFrame, out_dir: str) -> DataFrame:
+def archive_json_to_parquet(
+    lines: DataFrame, runs: DataFrame, out_dir: str, malformed_dir: str | None = None
+) -> DataFrame:
     """Convert the capture lines of JSON runs into the Parquet archive layout, by run.
 
-    Malformed and blank lines are left out; arrival time is unknown (null).
-    The file name and line number are kept as provenance columns.
+    Blank lines are skipped; malformed lines are set aside in ``malformed_dir``
+    with their position (when given); arrival time is unknown (null).  The file
+    name and line number are kept as provenance columns.
     Returns (run_id, line_no, id, createdAt, text, screen_name) read back.
     """
     json_runs = runs.where(F.col("archive_format") == "json").select("run_id")
     kept = lines.join(json_runs, "run_id", "left_semi")
+    if malformed_dir:
+        malformed_lines(kept).write.parquet(malformed_dir)
     posts = parsed_posts(kept).withColumn("received_at", F.lit(None).cast("timestamp"))
     cols = [f.name for f in POST_SCHEMA.fields] + ["file_name", "line_no"]
     posts.select(*cols).write.partitionBy("run_id").parquet(out_dir)

@@ -343,3 +343,16 @@ def test_retweet_velocity(case):
         w[3] += 1
     got = {r["original_id"]: [r["retweets_1h"], r["retweets_1d"], r["retweets_7d"], r["retweets"]] for r in deliveries.retweet_velocity(posts).collect()}
     assert got == dict(want)
+
+
+def test_profile_upsert_of_halves_equals_whole(case, spark):
+    posts, rows = case
+    from pyspark.sql import functions as F
+
+    cut = posts.select(F.unix_micros("received_at").alias("u")).approxQuantile("u", [0.5], 0.0)[0]
+    early = F.unix_micros("received_at") < F.lit(int(cut))
+    halves = deliveries.merge_profiles(
+        deliveries.user_latest_profile(posts.where(early)), deliveries.user_latest_profile(posts.where(~early))
+    )
+    whole = deliveries.user_latest_profile(posts)
+    assert halves.exceptAll(whole).count() == 0 and whole.exceptAll(halves).count() == 0

@@ -254,3 +254,12 @@ def test_archive_with_stats_counts_every_batch(spark, staged, scratch):
     total = stats.agg(F.sum("received"), F.sum("archived")).first()
     assert total[0] == total[1] == posts.count()
     assert spark.read.parquet(f"{scratch}/a").count() == posts.count()
+
+
+def test_capture_sets_malformed_lines_aside(spark, scratch):
+    write_lines(f"{scratch}/feed", "a.json", CAPTURE_LINES + MORE_LINES)
+    lines = capture.stream_line_files(spark, f"{scratch}/feed")
+    capture.capture_run(spark, lines, "apple pie", f"{scratch}/a", f"{scratch}/c", quarantine_dir=f"{scratch}/bad")
+    bad = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/bad").collect())
+    assert bad == ['{"id":6,"text":"apple pie cut', "not json at all"]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/a").collect()) == [1, 3, 5]
