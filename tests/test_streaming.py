@@ -261,5 +261,5 @@ def test_capture_sets_malformed_lines_aside(spark, scratch):
     lines = capture.stream_line_files(spark, f"{scratch}/feed")
     capture.capture_run(spark, lines, "apple pie", f"{scratch}/a", f"{scratch}/c", quarantine_dir=f"{scratch}/bad")
     bad = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/bad").collect())
-    assert bad == ['{"id":6,"text":"apple pie cut', "not json at all"]
+    assert bad == ["not json at all", '{"id":6,"text":"apple pie cut']
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/a").collect()) == [1, 3, 5]
