@@ -443,14 +443,14 @@ def live_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running posts per first hashtag, kept by a checkpointed stream."""
     work = new_work_dir(spark, "live_hashtags")
     live.live_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    return _or_empty(spark, KeyedTable(spark, f"{work}/table", ["hashtag"]).read(), "hashtag string, post_count bigint")
+    return _or_empty(spark, live.read_counts(spark, f"{work}/table", ["hashtag"]), "hashtag string, post_count bigint")
 
 
 def windowed_first_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per first hashtag per event-time hour, kept by a checkpointed stream."""
     work = new_work_dir(spark, "hourly_hashtags")
     live.windowed_first_hashtag_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    table = KeyedTable(spark, f"{work}/table", ["window_start", "hashtag"]).read()
+    table = live.read_counts(spark, f"{work}/table", ["window_start", "hashtag"])
     return _or_empty(spark, table, "window_start timestamp, hashtag string, post_count bigint")
 
 
@@ -458,7 +458,7 @@ def sliding_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per author language in one-hour windows sliding every 15 minutes."""
     work = new_work_dir(spark, "sliding_languages")
     live.sliding_language_counts(_post_stream(spark, data_dir), f"{work}/table", f"{work}/checkpoint")
-    table = KeyedTable(spark, f"{work}/table", ["window_start", "lang"]).read()
+    table = live.read_counts(spark, f"{work}/table", ["window_start", "lang"])
     return _or_empty(spark, table, "window_start timestamp, lang string, post_count bigint")
 
 

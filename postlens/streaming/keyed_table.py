@@ -20,13 +20,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.sources import files
 
-_PRIORITY = "_priority"
-
-
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep_versions: int = 2):
         self.spark = spark
@@ -71,18 +67,6 @@ class KeyedTable:
         both = batch if old is None else old.unionByName(batch)
         self._commit(combine(both), batch_id)
 
-    def upsert_latest(self, batch: DataFrame, batch_id: int) -> None:
-        """Batch rows replace table rows with the same key (update-mode output)."""
-        old = self.read(before=batch_id)
-        value_cols = [c for c in batch.columns if c not in self.keys]
-        tagged = batch.withColumn(_PRIORITY, F.lit(1))
-        if old is not None:
-            tagged = old.withColumn(_PRIORITY, F.lit(0)).unionByName(tagged)
-        merged = tagged.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*value_cols), F.col(_PRIORITY)).alias("_v")
-        )
-        self._commit(merged.select(*self.keys, "_v.*"), batch_id)
-
     # Deltas: tables that grow with the feed -------------------------------------------
 
     def write_delta(self, changed: DataFrame, batch_id: int) -> None:

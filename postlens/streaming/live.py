@@ -3,8 +3,9 @@
 Each function starts a checkpointed streaming query over a post stream and
 keeps a result table up to date.  Counting queries keep their running totals
 in Spark's state store and push every batch's output into a ``KeyedTable``:
-small result tables are rewritten per batch, tables that grow with the feed
-(per-text peaks, one row per post id) receive only the changed keys as deltas.  All of them give the same final
+the per-language table (bounded by the number of languages) is rewritten per
+batch; tables that grow with the feed or with time (per hashtag, per window,
+per text, per post id) receive only the keys a batch changed, as deltas.  All of them give the same final
 table whatever the batch sizes, and a batch replayed after a restart changes
 nothing.
 """
@@ -45,11 +46,11 @@ def live_language_counts(
 def live_first_hashtag_counts(
     posts: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
-    """Running posts per first hashtag; every batch upserts the counts it changed."""
+    """Running posts per first hashtag; every batch records the counts it changed (``read_counts``)."""
     tagged = posts.select(first_hashtag("hashtagEntities").alias("hashtag")).where(F.col("hashtag").isNotNull())
     counts = tagged.groupBy("hashtag").agg(F.count(F.lit(1)).alias("post_count"))
     table = KeyedTable(posts.sparkSession, table_dir, ["hashtag"])
-    return _run(_foreach(counts, lambda df, bid: table.upsert_latest(df, bid), checkpoint_dir), trigger, wait)
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
 
 
 def windowed_first_hashtag_counts(
@@ -63,7 +64,7 @@ def windowed_first_hashtag_counts(
         F.count(F.lit(1)).alias("post_count")
     )
     table = KeyedTable(posts.sparkSession, table_dir, ["window_start", "hashtag"])
-    return _run(_foreach(counts, lambda df, bid: table.upsert_latest(df, bid), checkpoint_dir), trigger, wait)
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
 
 
 def sliding_language_counts(
@@ -83,7 +84,19 @@ def sliding_language_counts(
         F.count(F.lit(1)).alias("post_count")
     )
     table = KeyedTable(posts.sparkSession, table_dir, ["window_start", "lang"])
-    return _run(_foreach(counts, lambda df, bid: table.upsert_latest(df, bid), checkpoint_dir), trigger, wait)
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+
+
+def read_counts(spark, table_dir: str, keys: list[str]) -> DataFrame | None:
+    """A running-count table written as deltas: the latest count per key.
+
+    Counts only grow, so the latest count of a key is its largest.
+    """
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max("post_count").alias("post_count"))
+
+    return KeyedTable(spark, table_dir, keys).read_merged(latest)
 
 
 def max_peaks(rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def test_live_language_counts_equal_batch(spark, staged, scratch):
 def test_live_first_hashtags_and_windows_equal_batch(spark, staged, scratch):
     posts, folder = staged
     live.live_first_hashtag_counts(stream(spark, folder), f"{scratch}/h", f"{scratch}/hc", ONCE)
-    got = KeyedTable(spark, f"{scratch}/h", ["hashtag"]).read()
+    got = live.read_counts(spark, f"{scratch}/h", ["hashtag"])
     assert rows(got, "hashtag", "post_count") == rows(rankings.first_hashtag_counts(posts), "hashtag", "post_count")
 
     live.windowed_first_hashtag_counts(stream(spark, folder), f"{scratch}/w", f"{scratch}/wc", ONCE)
@@ -71,7 +71,7 @@ def test_live_first_hashtags_and_windows_equal_batch(spark, staged, scratch):
         "t IS NOT NULL AND hashtag IS NOT NULL"
     )
     want = timed.groupBy(F.window("t", "1 hour").start.alias("window_start"), "hashtag").count()
-    got = KeyedTable(spark, f"{scratch}/w", []).read()
+    got = live.read_counts(spark, f"{scratch}/w", ["window_start", "hashtag"])
     assert rows(got, "window_start", "hashtag", "post_count") == rows(want, "window_start", "hashtag", "count")
 
 
@@ -80,7 +80,7 @@ def test_sliding_language_counts_equal_batch(spark, staged, scratch):
     live.sliding_language_counts(stream(spark, folder), f"{scratch}/s", f"{scratch}/sc", trigger=ONCE)
     timed = posts.select(created_time("createdAt").alias("t"), F.col("user.lang").alias("lang")).where("t IS NOT NULL")
     want = timed.groupBy(F.window("t", "60 minutes", "15 minutes").start.alias("window_start"), "lang").count()
-    got = KeyedTable(spark, f"{scratch}/s", []).read()
+    got = live.read_counts(spark, f"{scratch}/s", ["window_start", "lang"])
     assert rows(got, "window_start", "lang", "post_count") == rows(want, "window_start", "lang", "count")
     starts = got.groupBy("window_start").count().count()
     assert starts > 0
