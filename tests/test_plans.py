@@ -234,3 +234,16 @@ def test_capture_then_report_one_run(spark, scratch):
     assert sorted(os.listdir(f"{scratch}/run-1")) == ["archive", "checkpoint", "results"]
     with pytest.raises(FileExistsError):
         report.capture_then_report_run(spark, stream_line_files(spark, feed), "apple", f"{scratch}/run-1")
+
+
+def test_command_line_report(spark, sf001, scratch):
+    from postlens import cli
+
+    cli.main(["report", f"{sf001}/posts.parquet", f"{scratch}/cli"])
+    assert sorted(os.listdir(f"{scratch}/cli")) == ["Hashtags", "Idiomas", "InfluenciaFavoritos", "InfluenciaSeguidores", "Lugares"]
+
+
+def test_per_run_top_k_limits_before_shuffle(spark, sf001):
+    groups = report.ranking_groups(read_posts(spark, sf001), by=["run_id"]).checkpoint()
+    plan = _plan(report.rankings_from_groups(groups, by=["run_id"]))
+    assert plan.count("WindowGroupLimit") >= 2
