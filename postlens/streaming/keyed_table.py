@@ -69,9 +69,23 @@ class KeyedTable:
 
     # Deltas: tables that grow with the feed -------------------------------------------
 
-    def write_delta(self, changed: DataFrame, batch_id: int) -> None:
-        """Record the rows a batch changed; a replayed batch overwrites its own delta."""
+    def write_delta(
+        self,
+        changed: DataFrame,
+        batch_id: int,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        compact_every: int = 100,
+    ) -> None:
+        """Record the rows a batch changed; a replayed batch overwrites its own delta.
+
+        With ``combine`` (the table's merge rule), every ``compact_every``-th
+        batch folds the base and deltas so far into a new base version, so
+        reads stay short on long-running streams.  Compaction at a batch is
+        deterministic, so a replay rebuilds the same base.
+        """
         changed.write.mode("overwrite").parquet(f"{self.path}/delta/batch_id={batch_id}")
+        if combine is not None and batch_id > 0 and batch_id % compact_every == 0:
+            self.compact(combine, batch_id)
 
     def _deltas(self, after: int | None) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/delta")
@@ -90,7 +104,11 @@ class KeyedTable:
         return combine(self.spark.read.parquet(*paths))
 
     def compact(self, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Fold the deltas up to ``batch_id`` into a new base version."""
-        merged = self.read_merged(combine)
-        if merged is not None:
-            self._commit(merged, batch_id)
+        """Fold the base and the deltas up to ``batch_id`` into base version ``batch_id``."""
+        versions = [v for v in self.versions() if v < batch_id]
+        base = versions[-1] if versions else None
+        paths = [p for p in self._deltas(base) if int(p.rsplit("=", 1)[1]) <= batch_id]
+        if base is not None:
+            paths.insert(0, self._version_path(base))
+        if paths:
+            self._commit(combine(self.spark.read.parquet(*paths)), batch_id)

@@ -50,7 +50,8 @@ def live_first_hashtag_counts(
     tagged = posts.select(first_hashtag("hashtagEntities").alias("hashtag")).where(F.col("hashtag").isNotNull())
     counts = tagged.groupBy("hashtag").agg(F.count(F.lit(1)).alias("post_count"))
     table = KeyedTable(posts.sparkSession, table_dir, ["hashtag"])
-    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+    combine = _latest_counts(["hashtag"])
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid, combine), checkpoint_dir), trigger, wait)
 
 
 def windowed_first_hashtag_counts(
@@ -64,7 +65,8 @@ def windowed_first_hashtag_counts(
         F.count(F.lit(1)).alias("post_count")
     )
     table = KeyedTable(posts.sparkSession, table_dir, ["window_start", "hashtag"])
-    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+    combine = _latest_counts(["window_start", "hashtag"])
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid, combine), checkpoint_dir), trigger, wait)
 
 
 def sliding_language_counts(
@@ -84,19 +86,22 @@ def sliding_language_counts(
         F.count(F.lit(1)).alias("post_count")
     )
     table = KeyedTable(posts.sparkSession, table_dir, ["window_start", "lang"])
-    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+    combine = _latest_counts(["window_start", "lang"])
+    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid, combine), checkpoint_dir), trigger, wait)
 
 
-def read_counts(spark, table_dir: str, keys: list[str]) -> DataFrame | None:
-    """A running-count table written as deltas: the latest count per key.
-
-    Counts only grow, so the latest count of a key is its largest.
-    """
+def _latest_counts(keys: list[str]):
+    """Merge rule of a running-count table: counts only grow, so the latest is the largest."""
 
     def latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.max("post_count").alias("post_count"))
 
-    return KeyedTable(spark, table_dir, keys).read_merged(latest)
+    return latest
+
+
+def read_counts(spark, table_dir: str, keys: list[str]) -> DataFrame | None:
+    """A running-count table written as deltas: the latest count per key."""
+    return KeyedTable(spark, table_dir, keys).read_merged(_latest_counts(keys))
 
 
 def max_peaks(rows: DataFrame) -> DataFrame:
@@ -124,7 +129,9 @@ def live_user_influence(
         F.col("user.followersCount").alias("peak_followers"),
     )
     table = KeyedTable(posts.sparkSession, peaks_dir, ["screen_name", "time_zone", "text"])
-    return _run(_foreach(max_peaks(kept), lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+    return _run(
+        _foreach(max_peaks(kept), lambda df, bid: table.write_delta(df, bid, max_peaks), checkpoint_dir), trigger, wait
+    )
 
 
 def read_peaks(spark, peaks_dir: str) -> DataFrame | None:
@@ -155,7 +162,11 @@ def upsert_posts_by_id(
     """
     rows = posts.select("id", "received_at", "retweetCount", "favoriteCount")
     table = KeyedTable(posts.sparkSession, table_dir, ["id"])
-    return _run(_foreach(best_delivery(rows), lambda df, bid: table.write_delta(df, bid), checkpoint_dir), trigger, wait)
+    return _run(
+        _foreach(best_delivery(rows), lambda df, bid: table.write_delta(df, bid, best_delivery), checkpoint_dir),
+        trigger,
+        wait,
+    )
 
 
 def read_posts_by_id(spark, table_dir: str) -> DataFrame | None:

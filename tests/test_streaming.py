@@ -263,3 +263,21 @@ def test_capture_sets_malformed_lines_aside(spark, scratch):
     bad = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/bad").collect())
     assert bad == ["not json at all", '{"id":6,"text":"apple pie cut']
     assert sorted(r["id"] for r in spark.read.parquet(f"{scratch}/a").collect()) == [1, 3, 5]
+
+
+def test_deltas_fold_into_a_base_every_few_batches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/ct", ["id"])
+
+    def combine(df):
+        return df.groupBy("id").agg(F.max("v").alias("v"))
+
+    def batch(b):
+        return spark.createDataFrame([(b % 2, b), (10 + b, 1)], "id int, v int")
+
+    for b in range(5):
+        table.write_delta(batch(b), b, combine, compact_every=2)
+    assert table.versions() == [2, 4]
+    want = [(0, 4), (1, 3)] + [(10 + b, 1) for b in range(5)]
+    assert rows(table.read_merged(combine), "id", "v") == want
+    table.write_delta(batch(4), 4, combine, compact_every=2)
+    assert rows(table.read_merged(combine), "id", "v") == want
