@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import casefolded_tags
+from postlens.session import stored
 
 
 # Nodes per partition of the per-node state in iterative jobs.
@@ -128,40 +129,50 @@ def mention_pagerank(posts: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 # Connected components ----------------------------------------------------------------
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component: (node, label).
 
-    ``nodes`` has ``node``; ``edges`` has ``src``/``dst`` (either direction).
-    Each round takes the smallest label among a node's neighbours, then jumps
-    each label to its own label (pointer jumping), which shortens long chains
-    to logarithmically many rounds.  Callers should pass sparse edges (e.g.
-    a star per group rather than all pairs).
+    ``nodes`` has ``node``; ``edges`` has ``src``/``dst`` (either direction),
+    best a sparse set such as a star per group.  Nodes without an edge keep
+    their own label; an edge's ends need not be listed in ``nodes``.
+
+    Each round merges every node into the neighbour that comes first in a fixed
+    pseudo-random order and keeps only the edges between merged nodes, so the
+    graph shrinks by a constant factor and the loop ends when no edge is left.
+    A hub's edges are combined in each task before they are shuffled; the joins
+    that rename edge ends have one row per node on one side, so adaptive
+    execution can split a hub's rows.
     """
-    nodes = nodes.select("node").checkpoint()
-    p = _partitions(nodes, nodes.count())
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().repartition(p, "src").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).repartition(p, "node").checkpoint()
-    for _ in range(max_iter):
-        nb = both.join(labels, both.src == labels.node).groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("nb_label")
-        )
-        spread = labels.join(nb, "node", "left").select(
-            "node", F.least("label", F.coalesce("nb_label", "label")).alias("label")
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    merges: list[DataFrame] = []
+    while True:
+        links = stored(links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "links")
+        if links.isEmpty():
+            break
+        # A new order every eighth round, in case two neighbours ever hash alike.
+        seed = F.lit(len(merges) // 8)
+        ends = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        first = ends.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", F.xxhash64("dst", seed)).alias("first"))
+        into = F.when(F.xxhash64("first", seed) < F.xxhash64("node", seed), F.col("first")).otherwise(F.col("node"))
+        merge = stored(first.select("node", into.alias("label")), "merges")
+        merges.append(merge)
+        links = (
+            links.join(merge.select(F.col("node").alias("src"), F.col("label").alias("a")), "src")
+            .join(merge.select(F.col("node").alias("dst"), F.col("label").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
         )
-        hop = spread.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
-        jumped = (
-            spread.join(hop, spread.label == hop.via, "left")
-            .select("node", F.least("label", F.coalesce("via_label", "label")).alias("label"))
-            .checkpoint()
+    if not merges:
+        return nodes.select("node", F.col("node").alias("label"))
+    roots = merges.pop()
+    while merges:
+        final = roots.select(F.col("node").alias("label"), F.col("label").alias("root"))
+        roots = stored(
+            merges.pop().join(final, "label", "left").select("node", F.coalesce("root", "label").alias("label")), "roots"
         )
-        changed = jumped.alias("a").join(labels.alias("b"), "node").where(
-            F.col("a.label") != F.col("b.label")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    smallest = roots.groupBy("label").agg(F.min("node").alias("smallest"))
+    named = roots.join(smallest, "label").select("node", "smallest")
+    return nodes.select("node").join(named, "node", "left").select("node", F.coalesce("smallest", "node").alias("label"))
 
 
 def hashtag_components(posts: DataFrame) -> DataFrame:
