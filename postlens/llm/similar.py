@@ -1,0 +1,113 @@
+"""Items whose shingle sets are alike: candidate clusters, exact links, components.
+
+Shared by the operators that find near copies of documents and of lines.  An
+item is one distinct set of shingles; its copies are counted, not compared.
+
+Candidates are items that share a min-hash key.  They are clustered by linking
+each item to the first one under its key, then every pair of a cluster is
+compared exactly, ``BLOCK`` by ``BLOCK`` items in a task, and only counts and
+one edge per item leave the task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postlens.operators.graphs import connected_components
+from postlens.session import stored
+
+THRESHOLD = 0.8
+BLOCK = 1000
+
+# The shingles of a string column: hashes and each text's range of them.
+Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def candidate_clusters(items: DataFrame) -> DataFrame:
+    """(id, cluster) of the items that share a key with another; ``items`` has ``id`` and ``keys``."""
+    keyed = items.select("id", F.posexplode("keys").alias("tree", "key"))
+    shared = keyed.groupBy("tree", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    edges = stored(
+        keyed.join(shared, ["tree", "key"]).where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst")).distinct(),
+        "candidates",
+    )
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    return connected_components(nodes, edges).select(F.col("node").alias("id"), F.col("label").alias("cluster"))
+
+
+def _distinct(hashes: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(item, number of the shingle), each pair once."""
+    item = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
+    numbers = np.unique(hashes, return_inverse=True)[1].astype(np.int64)
+    pairs = np.unique(item * (numbers.max(initial=0) + 1) + numbers)
+    return np.divmod(pairs, numbers.max(initial=0) + 1)
+
+
+def links_of(hashes: np.ndarray, ranges: np.ndarray, copies: np.ndarray, side: np.ndarray, threshold: float):
+    """Linked copies of every item, and one linked earlier item that connects it (or itself).
+
+    Items of different ``side`` are compared; if all are on one, all pairs are.
+    """
+    n = len(ranges) - 1
+    item, shingle = _distinct(hashes, ranges)
+    sizes = np.bincount(item, minlength=n)
+    shared = np.bincount(shingle)[shingle] > 1
+    item, column = item[shared], np.unique(shingle[shared], return_inverse=True)[1]
+    bits = np.zeros((n, column.max(initial=0) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(bits, (item, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
+    links, root = np.zeros(n, dtype=np.int64), np.arange(n)
+    one_side = len(np.unique(side)) == 1
+    for i in range(n - 1):
+        rest = slice(i + 1, n)
+        common = np.bitwise_count(bits[i] & bits[rest]).sum(axis=1, dtype=np.int64)
+        alike = (common > 0) & (common >= threshold * (sizes[i] + sizes[rest] - common) - 1e-9)
+        if not one_side:
+            alike &= side[rest] != side[i]
+        found = np.flatnonzero(alike) + i + 1
+        if len(found):
+            links[i] += copies[found].sum()
+            links[found] += copies[i]
+            joined = np.isin(root, root[[i, *found]])
+            root[joined] = root[joined].min()
+    return links, root
+
+
+def verified(members: DataFrame, shingler: Shingler, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    """Exact links within clusters: (id, links) and the components (id, component) of linked items.
+
+    ``members`` has ``cluster``, ``id``, ``copies`` and ``body``, an item once.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    dealt = (
+        members.join(sizes, "cluster")
+        .withColumn("blocks", blocks)
+        .withColumn("mine", mine)
+        .withColumn("other", F.explode(others))
+        .select(
+            "cluster", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"), "mine", "id", "copies", "body"
+        )
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        hashes, ranges = shingler(table["body"].combine_chunks())
+        ids = table["id"].to_numpy()
+        links, root = links_of(hashes, ranges, table["copies"].to_numpy(), table["mine"].to_numpy(), threshold)
+        return pa.table({"id": ids, "links": links, "root": ids[root]})
+
+    found = stored(
+        dealt.groupBy("cluster", "a", "b").applyInArrow(compare, "id bigint, links bigint, root bigint").where("links > 0"),
+        "links",
+    )
+    edges = found.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    parts = connected_components(counts.select(F.col("id").alias("node")), edges)
+    return counts, parts.select(F.col("node").alias("id"), F.col("label").alias("component"))
