@@ -90,8 +90,8 @@ class Piece:
 
 
 def pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
-    """The texts of a string column in pieces of at most ``size`` bytes, or one longer text."""
-    column = column.fill_null("") if pa.types.is_string(column.type) else column.cast(pa.string()).fill_null("")
+    """The texts of a string or binary column in pieces of at most ``size`` bytes, or one longer text."""
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     if not len(column):
         return
     _, offsets, values = column.buffers()

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import byte_bpe, decontamination, exact_dedup, line_dedup, ngram_join, url_filter
+from postlens.llm import byte_bpe, decontamination, exact_dedup, line_dedup, ngram_join, secret_scan, suffix_dedup, token_counts, url_filter
 from postlens.llm import toxicity as chain
 from postlens.sources.tables import read_table
 
@@ -92,3 +92,21 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_lines, n_dropped, dropped): the lines of every document that repeat others."""
     return line_dedup.marked_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256): what is left without repeated stretches."""
+    left = suffix_dedup.without_repeats(read_table(spark, data_dir, "documents"), columns=["doc_id"])
+    return left.select("document.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document before and after its e-mail addresses are masked."""
+    definition = byte_bpe.read_tokenizer(tokenizer_file())
+    return token_counts.counts_after_edits(read_table(spark, data_dir, "documents"), definition)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key-like finding in the documents, and whether it is a secret; the value itself is given as a digest."""
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "place", F.sha2("value", 256).alias("value_sha256"), "length", "probability", "is_secret")
