@@ -42,5 +42,5 @@ def number_or_zero(value: Column | str) -> Column:
     """
     c = F.col(value) if isinstance(value, str) else value
     trimmed = F.trim(c)
-    as_long = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("long"))
+    as_long = F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("long"))
     return F.coalesce(as_long, F.lit(0).cast("long"))

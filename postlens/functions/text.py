@@ -41,7 +41,7 @@ def normalize_spaces(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for empty text or text made only of spaces, tabs and carriage returns."""
-    return _col(text).rlike(r"^[ \t\r]*$")
+    return _col(text).rlike(r"^[ \t\r]*\z")
 
 
 def is_whitespace_only(text: Column | str) -> Column:

@@ -270,8 +270,7 @@ def encode_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing posts with the first rule they break; clean and quarantine tables written."""
-    _, quarantine = quality.write_checked(read_posts(spark, data_dir), new_work_dir(spark, "validated"))
-    return spark.read.parquet(quarantine).select("id", "received_at", "reason")
+    return quality.quarantined(read_posts(spark, data_dir), new_work_dir(spark, "validated"))
 
 
 # Capture lines and runs ------------------------------------------------------------------

@@ -7,9 +7,8 @@
 Every iteration is a join plus an aggregate.  Lineage is cut with
 ``checkpoint()``, which writes to the session's shared checkpoint folder, so
 a lost executor only recomputes from the last checkpoint and plans stay small.
-Edge tables are hash-partitioned once on their join key and checkpointed; the
-checkpoint keeps that partitioning, so iterations shuffle only the per-node
-state, never the edges.
+PageRank's edges are partitioned once by source and checkpointed; each task adds
+up what its edges send to a node before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -27,12 +26,9 @@ from postlens.session import stored
 NODES_PER_PARTITION = 200_000
 
 
-def _partitions(df: DataFrame, rows: int | None = None) -> int:
-    """Partitions for per-node state: the session's shuffle partitions, fewer for small graphs."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows is None:
-        return configured
-    return max(2, min(configured, math.ceil(rows / NODES_PER_PARTITION)))
+def _partitions(rows: int) -> int:
+    """Partitions for per-node state, as many as the nodes need."""
+    return max(2, math.ceil(rows / NODES_PER_PARTITION))
 
 
 # PageRank -------------------------------------------------------------------------
@@ -77,7 +73,7 @@ def pagerank(
     """
     nodes = nodes.select("node").checkpoint()
     n = nodes.count()
-    p = _partitions(nodes, n)
+    p = _partitions(n)
     nodes = nodes.repartition(p, "node").checkpoint()
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0))
@@ -97,7 +93,6 @@ def pagerank(
             contrib = (
                 weighted.join(step, weighted.src == step.node)
                 .select("dst", (F.col("score") * F.col("w")).alias("c"))
-                .repartition(p, "dst")
                 .groupBy("dst")
                 .agg(F.sum("c").alias("c"))
             )
@@ -110,8 +105,10 @@ def pagerank(
             step.alias("a").join(x.alias("b"), "node").agg(F.sum(F.abs(F.col("a.score") - F.col("b.score")))).first()[0]
         )
         x = step
-        if change is not None and change < tol * check_every:
+        if change is None or change < tol * check_every:
             break
+    else:
+        raise RuntimeError(f"PageRank still changes by {change} after {max_iter} steps")
     total = x.agg(F.sum("score")).scalar()
     return x.select("node", (F.col("score") / total).alias("score"))
 
@@ -222,7 +219,7 @@ def reply_chain_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFr
     null root and depth.
     """
     parents = reply_parents(posts).checkpoint()
-    p = _partitions(posts, parents.count())
+    p = _partitions(parents.count())
     state = parents.select(
         "node",
         F.coalesce("parent", "node").alias("ptr"),

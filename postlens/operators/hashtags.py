@@ -33,14 +33,13 @@ def hashtag_daily_trend(posts: DataFrame) -> DataFrame:
 
 
 def hashtag_hourly_bursts(
-    posts: DataFrame, trailing_hours: int = 24, min_ratio: float = 3.0, min_posts: int = 5
+    posts: DataFrame, trailing_hours: int = 24, min_ratio: float = 3.0
 ) -> DataFrame:
     """Hours in which a case-folded tag jumps well above its own recent level.
 
     Per (tag, creation hour): rows containing the tag, and the average hourly
     count over the ``trailing_hours`` before it (hours without the tag count
-    as zero).  A burst is an hour with at least ``min_posts`` rows and at least
-    ``min_ratio`` times that average.  The window per tag spans hours, so its
+    as zero).  A burst is an hour with at least ``min_ratio`` times that average.  The window per tag spans hours, so its
     size is bounded by the captured time span, not by the tag's volume.
     """
     hourly = (
@@ -56,7 +55,7 @@ def hashtag_hourly_bursts(
     scored = hourly.withColumn("trailing_avg", trailing.cast("double"))
     ratio = F.when(F.col("trailing_avg") > 0, F.col("post_count") / F.col("trailing_avg"))
     return scored.withColumn("ratio", ratio.cast("double")).where(
-        (F.col("post_count") >= min_posts) & (F.col("ratio").isNull() | (F.col("ratio") >= min_ratio))
+        F.col("ratio").isNull() | (F.col("ratio") >= min_ratio)
     )
 
 

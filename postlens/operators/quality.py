@@ -52,3 +52,11 @@ def write_checked(posts: DataFrame, out_dir: str) -> tuple[str, str]:
     )
     checked.write.partitionBy("table").parquet(out_dir)
     return f"{out_dir}/table=clean", f"{out_dir}/table=quarantine"
+
+
+def quarantined(posts: DataFrame, out_dir: str) -> DataFrame:
+    """Write the checked tables and return the failing rows, none for a clean archive."""
+    write_checked(posts, out_dir)
+    written = check_posts(posts).schema.add("table", "string")
+    failing = posts.sparkSession.read.schema(written).parquet(out_dir).where("table = 'quarantine'")
+    return failing.select("id", "received_at", "reason")

@@ -27,7 +27,7 @@ def archive_by_creation_day(posts: DataFrame, out_dir: str) -> DataFrame:
     """
     dated = posts.withColumn("created_day", utc_day(created_time("createdAt")))
     dated.write.partitionBy("created_day").parquet(out_dir)
-    back = posts.sparkSession.read.parquet(out_dir)
+    back = posts.sparkSession.read.schema(dated.schema).parquet(out_dir)
     return back.groupBy(F.col("created_day").cast("date").alias("created_day")).agg(
         F.count(F.lit(1)).alias("rows")
     )
@@ -50,7 +50,7 @@ def archive_json_to_parquet(
     posts = parsed_posts(kept).withColumn("received_at", F.lit(None).cast("timestamp"))
     cols = [f.name for f in POST_SCHEMA.fields] + ["file_name", "line_no"]
     posts.select(*cols).write.partitionBy("run_id").parquet(out_dir)
-    back = lines.sparkSession.read.parquet(out_dir)
+    back = lines.sparkSession.read.schema(posts.select(*cols).schema).parquet(out_dir)
     return back.select(
         F.col("run_id").cast("long").alias("run_id"),
         "line_no",
@@ -69,7 +69,7 @@ def write_latest_deliveries(posts: DataFrame, out_dir: str, buckets: int | None
     latest = latest_rows_per_post(posts, with_deliveries=True)
     keyed = latest.repartition(buckets, "id") if buckets else latest.repartition("id")
     keyed.sortWithinPartitions("id").write.parquet(out_dir)
-    back = posts.sparkSession.read.parquet(out_dir)
+    back = posts.sparkSession.read.schema(dated.schema).parquet(out_dir)
     return back.select("id", "received_at", "retweetCount", "favoriteCount", "deliveries")
 
 

@@ -34,7 +34,8 @@ def classify_report_lines(lines: DataFrame) -> DataFrame:
     body = strip_record_separator("line")
     schema = _RECORD_SCHEMA + ", _corrupt_record string"
     record = F.from_json(body, schema, STRICT_JSON)
-    ok = body.rlike(r"(?s)^\s*\{.*\}\s*$") & record.isNotNull() & record["_corrupt_record"].isNull()
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    ok = alone & body.rlike(r"(?s)^\s*\{.*\}\s*$") & record.isNotNull() & record["_corrupt_record"].isNull()
     return lines.where(~is_blank("line")).select("*", F.when(ok, record).alias("record"))
 
 
@@ -42,10 +43,9 @@ def report_chart_series(lines: DataFrame) -> DataFrame:
     """(report_id, ranking, rank, label, number) for every kept result line."""
     c = classify_report_lines(lines).where(F.col("record").isNotNull())
     r = F.col("record")
-    by_ranking = F.when(F.lit(False), F.lit(None))
-    for ranking, key in LABEL_KEY_BY_RANKING.items():
-        by_ranking = by_ranking.when(F.col("ranking") == ranking, r[key])
-    label = F.coalesce(by_ranking, r["identificador"], r["idioma"], r["hashtag"], r["lugar"])
+    # The label is the value of the record's first key, null if that is null.
+    first_key = F.json_object_keys(strip_record_separator("line"))[0]
+    label = F.coalesce(*[F.when(first_key == key, r[key]) for key in sorted(set(LABEL_KEY_BY_RANKING.values()))])
     number = number_or_zero(F.coalesce(*[r[k] for k in NUMBER_KEYS]))
     w = Window.partitionBy("report_id", "ranking").orderBy("line_no")
     return c.select(

@@ -257,7 +257,7 @@ def test_hourly_bursts(case):
     want = set()
     for (tag, hour), n in counts.items():
         trailing = sum(c for (t2, h2), c in counts.items() if t2 == tag and hour - dt.timedelta(hours=24) <= h2 < hour) / 24
-        if n >= 5 and (trailing == 0 or n >= 3 * trailing):
+        if (trailing == 0 or n >= 3 * trailing):
             want.add((tag, hour, n))
     got = {(r["tag"], r["hour_start"], r["post_count"]) for r in hashtags.hashtag_hourly_bursts(posts).collect()}
     assert got == want
