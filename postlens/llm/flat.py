@@ -179,7 +179,7 @@ def signatures(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
 
 def keys(signature: np.ndarray, trees: int, depth: int) -> np.ndarray:
     """One 64-bit key for the first ``depth`` values of each of ``trees`` equal parts of a signature."""
-    parts = signature.reshape(len(signature), trees, -1)[:, :, :depth].astype(U64)
+    parts = signature.reshape(len(signature), trees, signature.shape[1] // trees)[:, :, :depth].astype(U64)
     total = np.zeros(parts.shape[:2], dtype=U64)
     for j in range(depth):
         total = mix(total * STEP + parts[:, :, j])

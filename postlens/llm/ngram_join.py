@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm import flat, similar
+from postlens.llm import flat
 from postlens.llm.decontamination import text_digest
+from postlens.operators import similar_sets as similar
 from postlens.session import stored
 
 SHINGLE_WORDS = 5
