@@ -23,6 +23,8 @@ from postlens.session import stored
 
 THRESHOLD = 0.8
 BLOCK = 1000
+# Shingles that are compared at once, a bit for each.
+COLUMNS = 1 << 16
 
 # The shingles of a string column: hashes and each text's range of them.
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -30,81 +32,135 @@ Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 def candidate_clusters(items: DataFrame) -> DataFrame:
     """(id, cluster) of the items that share a key with another; ``items`` has ``id`` and ``keys``."""
-    keyed = items.select("id", F.posexplode("keys").alias("tree", "key"))
-    shared = keyed.groupBy("tree", "key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    # One number for a key and its place: numbers sort fast.
+    keyed = items.select("id", F.posexplode("keys").alias("tree", "value")).select("id", F.xxhash64("tree", "value").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     edges = stored(
-        keyed.join(shared, ["tree", "key"]).where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst")).distinct(),
+        keyed.join(shared, "key").where("id != first").select(F.col("first").alias("src"), F.col("id").alias("dst")).distinct(),
         "candidates",
     )
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return connected_components(nodes, edges).select(F.col("node").alias("id"), F.col("label").alias("cluster"))
+    return stored(connected_components(nodes, edges).select(F.col("node").alias("id"), F.col("label").alias("cluster")), "clusters")
+
+
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    """The different values in order, by sorting: far faster than ``np.unique`` where most differ."""
+    values = np.sort(values)
+    first = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
 
 
 def _distinct(hashes: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(item, number of the shingle), each pair once."""
     item = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges))
     numbers = np.unique(hashes, return_inverse=True)[1].astype(np.int64)
-    pairs = np.unique(item * (numbers.max(initial=0) + 1) + numbers)
+    pairs = distinct_sorted(item * (numbers.max(initial=0) + 1) + numbers)
     return np.divmod(pairs, numbers.max(initial=0) + 1)
 
 
-def links_of(hashes: np.ndarray, ranges: np.ndarray, copies: np.ndarray, side: np.ndarray, threshold: float):
-    """Linked copies of every item, and one linked earlier item that connects it (or itself).
+def _shared_columns(item: np.ndarray, shingle: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(item, column) of the shingles that several items of a group have; columns count from 0 in each group."""
+    width = shingle.max(initial=0) + 1
+    codes, code, uses = np.unique(group[item] * width + shingle, return_inverse=True, return_counts=True)
+    kept = np.concatenate([[0], np.cumsum(uses > 1)])
+    column = kept[:-1] - kept[np.searchsorted(codes, codes // width * width)]
+    shared = (uses > 1)[code]
+    return item[shared], column[code[shared]]
+
+
+def links_of(
+    hashes: np.ndarray, ranges: np.ndarray, copies: np.ndarray, group: np.ndarray, side: np.ndarray | None, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Linked copies of every item, and the first item that its links lead to (or itself).
 
-    Items of different ``side`` are compared; if all are on one, all pairs are.
+    Items of one ``group`` are compared, and stand together; with ``side`` only
+    those of different sides.
     """
     n = len(ranges) - 1
     item, shingle = _distinct(hashes, ranges)
     sizes = np.bincount(item, minlength=n)
-    shared = np.bincount(shingle)[shingle] > 1
-    item, column = item[shared], np.unique(shingle[shared], return_inverse=True)[1]
-    bits = np.zeros((n, column.max(initial=0) // 64 + 1), dtype=np.uint64)
-    np.bitwise_or.at(bits, (item, column // 64), np.uint64(1) << (column % 64).astype(np.uint64))
-    links, root = np.zeros(n, dtype=np.int64), np.arange(n)
-    one_side = len(np.unique(side)) == 1
-    for i in range(n - 1):
-        rest = slice(i + 1, n)
-        common = np.bitwise_count(bits[i] & bits[rest]).sum(axis=1, dtype=np.int64)
-        alike = (common > 0) & (common >= threshold * (sizes[i] + sizes[rest] - common) - 1e-9)
-        if not one_side:
-            alike &= side[rest] != side[i]
-        found = np.flatnonzero(alike) + i + 1
-        if len(found):
-            links[i] += copies[found].sum()
-            links[found] += copies[i]
-            joined = np.isin(root, root[[i, *found]])
-            root[joined] = root[joined].min()
-    return links, root
-
-
-def verified(members: DataFrame, shingler: Shingler, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame]:
+    item, column = _shared_columns(item, shingle, group)
+    # All pairs, by the distance between their places.
+    pairs = []
+    for apart in range(1, np.bincount(group).max(initial=1)):
+        same = group[:-apart] == group[apart:]
+        if side is not None:
+            same &= side[:-apart] != side[apart:]
+        pairs.append(np.flatnonzero(same))
+    common = [np.zeros(len(left), dtype=np.int64) for left in pairs]
+    for begin in range(0, column.max(initial=-1) + 1, COLUMNS):
+        inside = (column >= begin) & (column < begin + COLUMNS)
+        at = column[inside] - begin
+        bits = np.zeros((n, at.max(initial=0) // 64 + 1), dtype=np.uint64)
+        np.bitwise_or.at(bits, (item[inside], at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+        for apart, (left, total) in enumerate(zip(pairs, common), start=1):
+            total += np.bitwise_count(bits[left] & bits[left + apart]).sum(axis=1, dtype=np.int64)
+    links, ends = np.zeros(n, dtype=np.int64), [np.zeros((2, 0), dtype=np.int64)]
+    for apart, (left, total) in enumerate(zip(pairs, common), start=1):
+        alike = (total > 0) & (total >= threshold * (sizes[left] + sizes[left + apart] - total) - 1e-9)
+        left = left[alike]
+        links[left] += copies[left + apart]
+        links[left + apart] += copies[left]
+        ends.append(np.stack([left, left + apart]))
+    return links, _first_reached(n, *np.concatenate(ends, axis=1))
+
+
+def _first_reached(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` items that each is connected to."""
+    root = np.arange(n)
+    while (root[left] != root[right]).any():
+        low = np.minimum(root[left], root[right])
+        for end in (left, right):
+            np.minimum.at(root, root[end], low)
+        root = root[root]
+    while (root[root] != root).any():
+        root = root[root]
+    return root
+
+
+def verified(
+    clusters: DataFrame, bodies: DataFrame, shingler: Shingler, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
     """Exact links within clusters: (id, links) and the components (id, component) of linked items.
 
-    ``members`` has ``cluster``, ``id``, ``copies`` and ``body``, an item once.
+    ``clusters`` is what ``candidate_clusters`` found; ``bodies`` has ``id``,
+    ``copies`` and ``body`` of its items, each once.  Clusters of up to
+    ``BLOCK`` items share tasks' groups of about that size; each pair of blocks
+    of a larger one is a group of its own.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pools = max(1, clusters.count() // BLOCK)
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    large = F.col("blocks") > 1
     dealt = (
-        members.join(sizes, "cluster")
-        .withColumn("blocks", blocks)
-        .withColumn("mine", mine)
-        .withColumn("other", F.explode(others))
+        clusters.join(sizes, "cluster")
+        .withColumn("mine", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "cluster", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"), "mine", "id", "copies", "body"
+            "id",
+            "cluster",
+            "mine",
+            large.alias("large"),
+            F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(pools))).alias("pool"),
+            F.least("mine", "other").alias("a"),
+            F.greatest("mine", "other").alias("b"),
         )
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by("cluster").combine_chunks()
         hashes, ranges = shingler(table["body"].combine_chunks())
+        group = np.unique(table["cluster"].to_numpy(), return_inverse=True)[1]
+        side = None if table["a"][0] == table["b"][0] else table["mine"].to_numpy()
+        links, root = links_of(hashes, ranges, table["copies"].to_numpy(), group, side, threshold)
         ids = table["id"].to_numpy()
-        links, root = links_of(hashes, ranges, table["copies"].to_numpy(), table["mine"].to_numpy(), threshold)
         return pa.table({"id": ids, "links": links, "root": ids[root]})
 
     found = stored(
-        dealt.groupBy("cluster", "a", "b").applyInArrow(compare, "id bigint, links bigint, root bigint").where("links > 0"),
+        dealt.join(bodies, "id")
+        .groupBy("large", "pool", "a", "b")
+        .applyInArrow(compare, "id bigint, links bigint, root bigint")
+        .where("links > 0"),
         "links",
     )
     edges = found.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))
