@@ -171,8 +171,9 @@ def signatures(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
         part = full[at:stop]
         block = short[begin : ranges[part[-1] + 1]]
         starts = ranges[part] - begin
+        hashed = np.empty_like(block)
         for i in range(size):
-            out[part, i] = np.minimum.reduceat((block ^ masks[i]) * factors[i], starts)
+            out[part, i] = np.minimum.reduceat(np.multiply(np.bitwise_xor(block, masks[i], out=hashed), factors[i], out=hashed), starts)
         at = stop
     return out
 

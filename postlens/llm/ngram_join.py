@@ -57,7 +57,7 @@ def _sets(depth: int):
                 rows = batch.slice(piece.first, len(piece))
                 hashes, ranges = word_shingles(rows["body"])
                 names = [
-                    blake2b(np.unique(hashes[a:b]).tobytes(), digest_size=16).digest()
+                    blake2b(similar.distinct_sorted(hashes[a:b]).tobytes(), digest_size=16).digest()
                     for a, b in zip(ranges[:-1].tolist(), ranges[1:].tolist())
                 ]
                 keys = flat.keys(flat.signatures(hashes, ranges, TREES * depth), TREES, depth)
@@ -91,12 +91,10 @@ def similar_documents(documents: DataFrame, threshold: float = similar.THRESHOLD
         "shingle-items",
     )
     clusters = similar.candidate_clusters(items)
-    wanted = clusters.join(items, "id").select("id", "cluster", "copies", "digest")
+    wanted = clusters.join(items, "id").select("id", "copies", "digest")
     # Copies of one text bring it once each; any of them will do.
-    members = (
-        bodies.select("digest", "body").join(wanted, "digest").groupBy("id").agg(*[F.first(c).alias(c) for c in ("cluster", "copies", "body")])
-    )
-    links, parts = similar.verified(members, word_shingles, threshold)
+    compared = bodies.select("digest", "body").join(wanted, "digest").groupBy("id").agg(F.first("copies").alias("copies"), F.first("body").alias("body"))
+    links, parts = similar.verified(clusters, compared, word_shingles, threshold)
     named = items.join(links, "id", "left").join(parts, "id", "left").select(
         "set", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )

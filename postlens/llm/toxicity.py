@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import flat
+from postlens.operators.similar_sets import distinct_sorted
 
 # In the order of the chain: the last one is the verdict.
 CATEGORIES = ("low_quality", "toxic")
@@ -71,7 +72,7 @@ def _distinct_terms(piece: flat.Piece) -> tuple[np.ndarray, np.ndarray]:
     text = np.tile(np.repeat(np.arange(len(piece)), found.counts), len(terms))
     # Sorting by text and the hash's upper bits at once is much faster than by both in full.
     hashes = np.concatenate(terms) >> flat.U64(24)
-    pairs = np.unique(text.astype(flat.U64) << flat.U64(40) | hashes)
+    pairs = distinct_sorted(text.astype(flat.U64) << flat.U64(40) | hashes)
     return (pairs >> flat.U64(40)).astype(np.int64), pairs & flat.U64((1 << 40) - 1)
 
 
