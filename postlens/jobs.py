@@ -305,8 +305,9 @@ def keyword_filter_posts(spark: SparkSession, data_dir: str, keyword: str = "App
 
 
 def sql_over_cached_posts(spark: SparkSession, data_dir: str, query: str = sql.LANGUAGE_AUTHORS_SQL) -> DataFrame:
-    """The archive cached as view ``posts``, answering SQL (default: authors per language)."""
-    return sql.sql_over_cached_posts(read_posts(spark, data_dir), query)
+    """The archive cached as view ``posts``, answering SQL (default: authors per language, which caches authors only)."""
+    columns = sql.LANGUAGE_AUTHORS_COLUMNS if query == sql.LANGUAGE_AUTHORS_SQL else None
+    return sql.sql_over_cached_posts(read_posts(spark, data_dir), query, columns=columns)
 
 
 # Result files -----------------------------------------------------------------------------

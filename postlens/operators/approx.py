@@ -2,16 +2,13 @@
 
 * distinct authors per language: HyperLogLog++ (``approx_count_distinct``);
 * follower quantiles per language: Greenwald-Khanna (``percentile_approx``);
-* heavy-hitter hashtags: mergeable Misra-Gries summaries, built per partition
-  and merged with one small aggregate.
+* heavy-hitter hashtags: a frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,63 +40,22 @@ def approx_follower_quantiles(posts: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts.update(pdf["tag"].value_counts().to_dict())
-            if len(counts) > 4 * counters:
-                counts = _reduce(counts, counters)
-        counts = _reduce(counts, counters)
-        tags = list(counts.keys())
-        yield pd.DataFrame(
-            {
-                "tag": tags + [None],
-                "n": [int(counts[t]) for t in tags] + [0],
-                "total": [0] * len(tags) + [total],
-            }
-        )
+def approx_hashtag_heavy_hitters(posts: DataFrame, support: float = 0.01, counters: int = 10000) -> DataFrame:
+    """Case-folded tags making up at least ``support`` of all ``N`` tag occurrences.
 
-    return summarise
-
-
-def _reduce(counts: Counter, counters: int) -> Counter:
-    """Keep at most ``counters`` entries, lowering all by the next-largest count."""
-    if len(counts) <= counters:
-        return counts
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[counters]
-    return Counter({t: n - cut for t, n in counts.items() if n > cut})
-
-
-def approx_hashtag_heavy_hitters(
-    posts: DataFrame, support: float = 0.01, counters: int = 4000
-) -> DataFrame:
-    """Case-folded tags making up at least ``support`` of all tag occurrences.
-
-    Each partition keeps a Misra-Gries summary of at most ``counters`` tags
-    (memory bounded per task, whatever the number of distinct tags), plus its
-    occurrence total.  Summaries are merged by summing per tag, then lowered
-    by the (counters+1)-th largest merged count; the merged summaries (at most
-    ``counters`` per partition) are checkpointed so the summaries are built
-    once for the total, the cut and the result.  Every estimate undercounts by
-    at most ``2 N / (counters + 1)``; tags are reported when their estimate
-    reaches ``support * N`` minus that bound.
+    One aggregate keeps a frequent-items sketch of at most ``counters`` tags a
+    task, whatever the number of distinct tags.  Its counts are off by at most
+    ``3.5 N / counters``; tags are reported when theirs reaches ``support * N``
+    minus that bound.
     """
-    summaries = tag_occurrences(posts).mapInPandas(
-        _misra_gries(counters), "tag string, n long, total long"
+    # At most 2 / support tags reach half of the support, so none that counts is cut off.
+    found = tag_occurrences(posts).agg(
+        F.count("tag").alias("total"), F.expr(f"approx_top_k(tag, {math.ceil(2 / support)}, {counters})").alias("top")
     )
-    merged = summaries.groupBy("tag").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).checkpoint()
-    n_total = merged.where(F.col("tag").isNull()).select(F.sum("total")).scalar()
-    tags = merged.where(F.col("tag").isNotNull())
-    cut_row = tags.orderBy(F.col("n").desc()).limit(counters + 1)
-    cut = cut_row.select(F.when(F.count(F.lit(1)) > counters, F.min("n")).otherwise(F.lit(0))).scalar()
-    slack = F.lit(2.0) * n_total / F.lit(counters + 1)
-    est = F.col("n") - cut
-    return tags.where(est >= F.lit(support) * n_total - slack).select(
-        "tag", F.greatest(est, F.lit(0)).cast("long").alias("approx_count")
+    return (
+        found.select("total", F.inline("top").alias("tag", "approx_count"))
+        .where(F.col("approx_count") >= (support - 3.5 / counters) * F.col("total"))
+        .select("tag", "approx_count")
     )
 
 

@@ -30,9 +30,11 @@ class CachedPosts:
         self.table.unpersist()
 
 
-def sql_over_cached_posts(posts: DataFrame, query: str, view: str = "posts") -> DataFrame:
-    """Cache the archive as ``view`` and answer one SQL query over it."""
-    return CachedPosts(posts, view).sql(query)
+def sql_over_cached_posts(
+    posts: DataFrame, query: str, view: str = "posts", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Cache ``columns`` of the archive (default: all) as ``view`` and answer one SQL query over them."""
+    return CachedPosts(posts, view, columns).sql(query)
 
 
 # A default question: posts and distinct authors per author language.
@@ -40,3 +42,4 @@ LANGUAGE_AUTHORS_SQL = """
 SELECT user.lang AS lang, count(*) AS posts, count(DISTINCT user.id) AS authors
 FROM posts GROUP BY user.lang
 """
+LANGUAGE_AUTHORS_COLUMNS = ("user",)
