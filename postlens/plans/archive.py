@@ -69,7 +69,7 @@ def write_latest_deliveries(posts: DataFrame, out_dir: str, buckets: int | None
     latest = latest_rows_per_post(posts, with_deliveries=True)
     keyed = latest.repartition(buckets, "id") if buckets else latest.repartition("id")
     keyed.sortWithinPartitions("id").write.parquet(out_dir)
-    back = posts.sparkSession.read.schema(dated.schema).parquet(out_dir)
+    back = posts.sparkSession.read.schema(keyed.schema).parquet(out_dir)
     return back.select("id", "received_at", "retweetCount", "favoriteCount", "deliveries")
 
 

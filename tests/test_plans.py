@@ -79,6 +79,15 @@ def test_json_lines_round_trip_exactly(spark, odd, scratch):
     assert reparsed.exceptAll(posts).count() == 0 and posts.exceptAll(reparsed).count() == 0
 
 
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_latest_deliveries_read_back_one_row_per_post(edge_posts, scratch, buckets):
+    early = edge_posts.withColumn("received_at", F.lit("2016-02-01 00:00:00").cast("timestamp"))
+    late = early.withColumns({"received_at": F.col("received_at") + F.expr("interval 1 day"), "retweetCount": F.lit(5)})
+    late = late.select(*[F.col(f.name).cast(f.dataType) for f in early.schema.fields])
+    got = archive.write_latest_deliveries(early.unionByName(late), f"{scratch}/latest", buckets).collect()
+    assert sorted((r["id"], r["retweetCount"], r["deliveries"]) for r in got) == [(i, 5, 2) for i in range(1, 9)]
+
+
 def test_archive_by_day_keeps_every_row(spark, odd, scratch):
     posts = read_posts(spark, odd)
     got = archive.archive_by_creation_day(posts, f"{scratch}/days").collect()
