@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,26 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.marked_lines(empty).count() == 0
 
 
+def test_short_lines_that_differ_by_little_are_repeats(spark):
+    pairs = [
+        ("Read our terms of use and the privacy notice before you sign up.", "Read our terms of use and the privacy notixe before you sign up."),
+        ("Subscribe to the weekly letter of our garden club and never miss a new plant, a tool or a tip",
+         "Subscribe to the weekly letter of our garden club and never miss a new plant, a book or a tip"),
+        ("Все права защищены, копирование материалов сайта запрещено", "Все права защищены, копирование материалов сайти запрещено"),
+        ("This line of the test has no near copy in it", "An entirely different sentence stands here instead"),
+    ]
+    rows = [(i, "\n".join(lines), None, 0, "", "") for i, lines in enumerate(zip(*pairs))]
+    repeated = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert plain(repeated.select("doc_id", "dropped").collect()) == [(1, [0, 1, 2])]
+
+
+def test_line_shingles_are_runs_of_characters():
+    lines = ["", "é", "Añb", "日本語の文字列", "abcdefg", "ABCDEfg"]
+    hashes, ranges = line_dedup.line_shingles(pa.array(lines))
+    assert [b - a for a, b in zip(ranges, ranges[1:])] == [0, 1, 1, 3, 3, 3]
+    assert hashes[ranges[4] : ranges[5]].tolist() == hashes[ranges[5] :].tolist()
+
+
 def test_tokens_round_trip(documents, empty, tokenizer):
     encoded = byte_bpe.encode(documents, tokenizer, offsets=True)
     decoded = byte_bpe.decode(encoded, tokenizer).collect()
