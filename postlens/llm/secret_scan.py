@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from postlens.session import stored
 
 KEY_LIKE = r"[A-Za-z0-9+/_\-]{16,}"
+NAME = r"[\p{L}0-9_\-]+"
 KNOWN_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z\-]{10,})$"
 HEXADECIMAL = r"^[0-9a-f]{16,}$"
 CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|credential|bearer"
@@ -34,7 +35,13 @@ FEATURES = ["length", "changes", "covered", "test_path", "named", "assigned", "w
 
 
 def findings(documents: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, path, place, word, value, before, after) of every key-like run; ``place`` counts words from 0."""
+    """(doc_id, path, place, run, lead, value, before, after) of every key-like run.
+
+    ``place`` counts the document's words from 0 and ``run`` the key-like runs
+    of a word.  ``lead`` is the word's text between the run before it, if any,
+    and this one.  The nearest name in the word, such as that of a variable,
+    counts as the word before a run.
+    """
     words = F.split(F.coalesce("body", F.lit("")), r"\s+")
     at = F.filter(
         F.sequence(F.lit(1), F.size("words")),
@@ -45,7 +52,7 @@ def findings(documents: DataFrame, path: str = "source") -> DataFrame:
         return F.coalesce(F.try_element_at("words", i), F.lit(""))
 
     found = documents.select("doc_id", F.col(path).alias("path"), F.col("text").alias("body")).withColumn("words", words)
-    return found.select(
+    found = found.select(
         "doc_id",
         "path",
         F.explode(
@@ -59,7 +66,22 @@ def findings(documents: DataFrame, path: str = "source") -> DataFrame:
                 ),
             )
         ).alias("f"),
-    ).select("doc_id", "path", "f.*", F.regexp_extract("f.word", KEY_LIKE, 0).alias("value"))
+    ).select("doc_id", "path", "f.*")
+    found = found.withColumns({"runs": F.regexp_extract_all("word", F.lit(KEY_LIKE), F.lit(0)), "leads": F.split("word", KEY_LIKE, -1)})
+
+    def finding(value: Column, i: Column) -> Column:
+        lead = F.get("leads", i)
+        names = F.regexp_extract_all(F.concat(F.coalesce(F.get("runs", i - 1), F.lit("")), lead), F.lit(NAME), F.lit(0))
+        return F.struct(
+            i.alias("run"),
+            lead.alias("lead"),
+            value.alias("value"),
+            F.concat_ws(" ", F.when((i == 0) & (F.col("before") != ""), F.col("before")), F.try_element_at(names, F.lit(-1))).alias("before"),
+            F.coalesce(F.get("runs", i + 1), F.col("after")).alias("after"),
+        )
+
+    # Each finding takes only its own part of the word along: a word can be a whole file without spaces.
+    return found.select("doc_id", "path", "place", F.explode(F.transform("runs", finding)).alias("f")).select("doc_id", "path", "place", "f.*")
 
 
 def dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> Column:
@@ -81,8 +103,8 @@ def with_features(found: DataFrame, words: Column) -> DataFrame:
             "changes": F.regexp_count(value, F.lit(changes)) / F.length(value),
             "covered": 1 - F.length(left_over) / F.length(value),
             "test_path": F.coalesce(F.col("path").rlike(TEST_PATHS), F.lit(False)).cast("double"),
-            "named": (F.col("before").rlike(CREDENTIAL_WORDS) | F.regexp_extract("word", r"^[^=:]*[=:]", 0).rlike(CREDENTIAL_WORDS)).cast("double"),
-            "assigned": F.concat_ws(" ", "before", "word").rlike("[=:]").cast("double"),
+            "named": F.col("before").rlike(CREDENTIAL_WORDS).cast("double"),
+            "assigned": F.concat_ws(" ", "before", "lead").rlike("[=:]").cast("double"),
             "word_before": F.element_at(F.split("before", " "), -1).rlike(is_word).cast("double"),
             "word_after": F.col("after").rlike(is_word).cast("double"),
         }

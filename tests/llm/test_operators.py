@@ -267,3 +267,21 @@ def test_secrets(spark, empty):
     assert len(found) == 120
     assert all(r.is_secret == r.value.startswith("AKIA") for r in found)
     assert secret_scan.scan(empty).count() == 0
+
+
+def test_every_key_like_run_of_a_word_is_found(spark):
+    # Made-up credentials.
+    name, first, second = "AWS_SECRET_ACCESS_KEY", "wJalrMadeUpForThisTest0123456789", "ghp_MadeUpToo0123456789abcdefghijklmnopq"
+    rows = [
+        (1, f"export {name}={first} done", "a"),
+        (2, f'{{"id":"{first}","token":"{second}"}}', "b"),
+        (3, f"see ({second})", "c"),
+    ]
+    found = secret_scan.findings(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert plain(found.select("doc_id", "place", "run", "value", "before", "after").collect()) == [
+        (1, 1, 0, name, "export", first),
+        (1, 1, 1, first, name, "done"),
+        (2, 0, 0, first, "id", second),
+        (2, 0, 1, second, "token", ""),
+        (3, 1, 0, second, "see", ""),
+    ]
