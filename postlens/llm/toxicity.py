@@ -32,8 +32,6 @@ from postlens.operators.similar_sets import distinct_sorted
 # In the order of the chain: the last one is the verdict.
 CATEGORIES = ("low_quality", "toxic")
 VOCABULARY = 32768
-# Terms in a larger share of the sample say nothing and are left out.
-COMMON_SHARE = 0.1
 # Bytes of a word's beginning that count as a term too: inflected forms share them.
 BEGINNINGS = (4, 6)
 MAX_TRAINING_ROWS = 8_000
@@ -41,7 +39,8 @@ FOLDS = 3
 # Weight of the absolute-value penalty, which leaves no weight to words that
 # say nothing, so long texts gather no noise.
 PENALTY = 0.005
-STEPS = 100
+# Common words slow the fit down: with far fewer steps it stops short.
+STEPS = 250
 
 
 @dataclass
@@ -183,8 +182,6 @@ def toxicity(
     hashes = lists.flatten().to_numpy(zero_copy_only=False).view(flat.U64)
     text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     seen, times = np.unique(hashes, return_counts=True)
-    telling = times <= max(1, COMMON_SHARE * len(lists))
-    seen, times = seen[telling], times[telling]
     vocabulary = np.sort(seen[np.lexsort((seen, -times))[:VOCABULARY]])
     models: list[Linear] = []
 

@@ -254,6 +254,17 @@ def test_toxicity_learns_from_labels(spark, documents):
     assert toxicity.toxicity(documents, labels.limit(0)).where("toxic != 0").count() == 0
 
 
+def test_toxicity_learns_insults_that_are_common(spark):
+    # Invented insults: half of the texts are toxic and each of those has both.
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join(rng.choices(words, k=30)) + (" fiend oaf" if i % 2 else "")) for i in range(600)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = texts.where("doc_id < 400").select("doc_id", F.lit(0).alias("is_low_quality"), (F.col("doc_id") % 2).alias("is_toxic"))
+    found = toxicity.toxicity(texts, labels).where("document.doc_id >= 400").select("document.doc_id", "toxic").collect()
+    assert all((r.toxic >= 0.5) == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_secrets(spark, empty):
     # Invented credentials and long invented words.
     rng = random.Random(2)
