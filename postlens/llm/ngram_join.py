@@ -1,10 +1,10 @@
-"""Join documents whose word n-grams are alike: MinHash LSH forest, then exact Jaccard.
+"""Join documents whose word n-grams are alike: banded MinHash, then exact Jaccard.
 
 1. Each document's runs of ``SHINGLE_WORDS`` words form its set.  Documents with
    the same set are copies and go on as one.
-2. Each of ``TREES`` tries orders the sets by ``DEPTH`` min-hashes.  Sets that
-   share a prefix meet.  The prefix starts at full depth and is shortened until
-   a pair at the threshold meets in some trie with the wanted recall.
+2. Each of ``TREES`` bands has a key of up to ``DEPTH`` min-hashes.  Sets that
+   share a key meet.  All keys have the same length, the longest at which a pair
+   at the threshold meets in some band with the wanted recall.
 3. Sets that met are compared exactly, and only links at or above the threshold
    count.
 
