@@ -117,8 +117,9 @@ class Words:
         return np.diff(self.ranges)
 
 
-def words(piece: Piece) -> Words:
-    inside = IS_WORD[piece.data]
+def words(piece: Piece, is_word: np.ndarray = IS_WORD) -> Words:
+    """The words of a piece; ``is_word`` tells of every byte whether it belongs to one."""
+    inside = is_word[piece.data]
     change = np.empty(len(inside) + 1, dtype=bool)
     change[1:-1] = inside[1:] != inside[:-1]
     change[0], change[-1] = (inside[0], inside[-1]) if len(inside) else (False, False)

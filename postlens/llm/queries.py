@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import byte_bpe, decontamination, exact_dedup, line_dedup, ngram_join, secret_scan, suffix_dedup, token_counts, url_filter
+from postlens.llm import (
+    byte_bpe,
+    collocations,
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    ngram_join,
+    secret_scan,
+    simhash,
+    suffix_dedup,
+    token_counts,
+    url_filter,
+)
 from postlens.llm import toxicity as chain
 from postlens.sources.tables import read_table
 
@@ -110,3 +122,14 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key-like finding in the documents, and whether it is a secret; the value itself is given as a digest."""
     found = secret_scan.scan(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "place", F.sha2("value", 256).alias("value_sha256"), "length", "probability", "is_secret")
+
+
+def near_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, fingerprint, component_id): documents connected by fingerprints of at most two different bits."""
+    found = simhash.near_copies(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def sticky_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lang, rank, phrase, a, l, r, n, score): the 2,000 phrases of each language that stick together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
