@@ -14,17 +14,22 @@ from pyspark.sql import functions as F
 
 from postlens.operators import (
     approx,
+    automation,
+    communities,
     deliveries,
     graphs,
     hashtags,
+    keywords,
     learning,
     projections,
     quality,
     rankings,
     similarity,
+    themes,
     timeline,
 )
 from postlens.plans import archive, report, runs, series, sql
+from postlens.schema import POST_SCHEMA
 from postlens.session import new_work_dir
 from postlens.streaming import capture, live
 from postlens.streaming.keyed_table import KeyedTable
@@ -161,6 +166,12 @@ def analysis_report_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.analysis_report(capture_files.parsed_posts(lines), f"{work}/rankings")
 
 
+def all_captures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rankings over all captures of both formats, merged into one archive, each post counted once."""
+    work = new_work_dir(spark, "all_captures")
+    return report.all_captures_report(read_posts(spark, data_dir), read_capture_lines(spark, data_dir), work)
+
+
 # Hashtags -----------------------------------------------------------------------
 
 
@@ -179,6 +190,11 @@ def hashtag_cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hashtags.hashtag_cooccurrence_pairs(read_posts(spark, data_dir))
 
 
+def hashtag_spread_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each time zone picked up each tag, and how long after the first one."""
+    return hashtags.hashtag_spread_by_zone(read_posts(spark, data_dir))
+
+
 # Time ------------------------------------------------------------------------------
 
 
@@ -192,6 +208,11 @@ def zone_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.zone_activity_by_day(read_posts(spark, data_dir))
 
 
+def zone_day_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest creation hour of each time zone and day, with its share of the day."""
+    return timeline.zone_day_peaks(read_posts(spark, data_dir))
+
+
 def last_post_per_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-created post of every second."""
     return timeline.last_post_per_interval(read_posts(spark, data_dir))
@@ -247,6 +268,11 @@ def repeated_texts_across_users(spark: SparkSession, data_dir: str) -> DataFrame
     return deliveries.repeated_texts_across_users(read_posts(spark, data_dir))
 
 
+def author_automation_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How machine-like each author posts: repetition, active hours and the median gap between posts."""
+    return automation.author_automation_signals(read_posts(spark, data_dir))
+
+
 # Archive rewrites and checks ------------------------------------------------------------
 
 
@@ -298,6 +324,11 @@ def keyword_match_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.keyword_match_per_run(read_capture_runs(spark, data_dir), read_posts(spark, data_dir))
 
 
+def keyword_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per captured keyword and day, the posts and authors that mention it and its share of the day's posts."""
+    return keywords.keyword_share_of_voice(read_posts(spark, data_dir), read_capture_runs(spark, data_dir))
+
+
 def keyword_filter_posts(spark: SparkSession, data_dir: str, keyword: str = "Apple pie, año") -> DataFrame:
     """Posts whose text matches a typed keyword (default ``Apple pie, año``)."""
     posts = read_posts(spark, data_dir)
@@ -377,6 +408,11 @@ def mention_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return graphs.mention_reciprocity(read_posts(spark, data_dir))
 
 
+def author_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles of authors who mainly mention and retweet each other."""
+    return communities.author_communities(read_posts(spark, data_dir))
+
+
 def hashtag_hourly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a hashtag jumps to three times its trailing daily level."""
     return hashtags.hashtag_hourly_bursts(read_posts(spark, data_dir))
@@ -402,6 +438,11 @@ def post_language_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.post_language_identifier(read_posts(spark, data_dir), new_work_dir(spark, "languages"))
 
 
+def capture_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme of every post, found without labels, with the words that stand for it."""
+    return themes.capture_themes(read_posts(spark, data_dir))
+
+
 def user_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors clustered by their follower, favourite and post counters."""
     return learning.user_kmeans_clusters(read_posts(spark, data_dir))
@@ -474,6 +515,14 @@ def live_user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.user_influence_totals(peaks)
 
 
+def live_engagement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, retweets and favourites per creation day and zone, corrected as posts are delivered again."""
+    work = new_work_dir(spark, "live_engagement")
+    live.live_engagement_totals(_post_stream(spark, data_dir), f"{work}/tables", f"{work}/checkpoint")
+    schema = "created_day date, time_zone string, posts bigint, retweets bigint, favorites bigint"
+    return _or_empty(spark, live.read_engagement_totals(spark, f"{work}/tables"), schema)
+
+
 def upsert_posts_by_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table keyed by post id, merged from the archive stream batch by batch."""
     work = new_work_dir(spark, "posts_by_id")
@@ -500,58 +549,42 @@ def last_post_per_interval_stream(spark: SparkSession, data_dir: str) -> DataFra
 
 # Captures ----------------------------------------------------------------------------------
 
-def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> list[tuple[int, str]]:
-    """Capture every JSON run with a valid keyword into its own archive and checkpoint.
-
-    Runs are independent streaming queries; they are started together and
-    awaited together, so the cluster works on all of them at once.
-    """
-    started = []
-    for run_id, keyword in capture.json_runs(read_capture_runs(spark, data_dir)):
-        try:
-            capture.validate_keyword(spark, keyword)
-        except ValueError:
-            continue
-        lines = _line_stream(spark, data_dir).where(F.col("run_id") == run_id)
-        archive = f"{work}/archive/run_id={run_id}"
-        queries = capture.capture_run(
-            spark,
-            lines,
-            keyword,
-            archive,
-            f"{work}/checkpoints/run_id={run_id}",
-            wait=False,
-            quarantine_dir=f"{work}/malformed/run_id={run_id}",
-        )
-        started.append((run_id, archive, queries))
-    for _, _, queries in started:
-        for query in queries:
-            query.awaitTermination()
-    return [(run_id, archive) for run_id, archive, _ in started]
+def _capture_json_runs(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
+    """Capture every JSON run with a valid keyword; the archived posts with their run."""
+    runs = read_capture_runs(spark, data_dir).where(F.col("archive_format") == "json")
+    queries = capture.capture_line_runs(
+        _line_stream(spark, data_dir), runs, f"{work}/archive", f"{work}/checkpoints", f"{work}/malformed"
+    )
+    for query in queries:
+        query.awaitTermination()
+    return spark.read.schema(capture.ARCHIVE_SCHEMA).parquet(f"{work}/archive")
 
 
 def capture_keyword_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay each JSON capture run as a stream into a checkpointed keyword archive."""
-    work = new_work_dir(spark, "captures")
-    return capture.read_run_archives(spark, _capture_json_runs(spark, data_dir, work))
+    """Replay the JSON capture runs as a stream into a checkpointed keyword archive per run."""
+    archive = _capture_json_runs(spark, data_dir, new_work_dir(spark, "captures"))
+    return archive.select("run_id", "id", "createdAt", "text", F.col("user.screenName").alias("screen_name"))
 
 
 def capture_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture each JSON run, stop, and report the five rankings on exactly that capture.
 
-    Captures run concurrently; the reports of all runs come from one pass over
-    their archives and land in a new folder per run.
+    The reports of all runs come from one pass over their archives and land in a
+    new folder per run.
     """
     work = new_work_dir(spark, "capture_reports")
-    captured = _capture_json_runs(spark, data_dir, work)
-    if not captured:
-        schema = "run_id bigint, analysis string, rank int, label string, detail string, value bigint"
-        return spark.createDataFrame([], schema)
-    archives = [capture.read_run_archive(spark, archive, run_id) for run_id, archive in captured]
-    posts = archives[0]
-    for more in archives[1:]:
-        posts = posts.unionByName(more)
-    return report.reports_per_capture(posts, f"{work}/reports")
+    return report.reports_per_capture(_capture_json_runs(spark, data_dir, work), f"{work}/reports")
+
+
+def shared_feed_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve every capture run from one stream of posts; what each run stored.
+
+    Runs whose keyword has no letters or digits are listed in a folder of their own.
+    """
+    work, runs = new_work_dir(spark, "shared_feed"), read_capture_runs(spark, data_dir)
+    capture.rejected_runs(runs).write.parquet(f"{work}/rejected_runs")
+    capture.capture_shared_feed(_post_stream(spark, data_dir), runs, f"{work}/archive", f"{work}/checkpoint").awaitTermination()
+    return spark.read.schema(POST_SCHEMA).parquet(f"{work}/archive").select("run_id", "id", "received_at", "text")
 
 
 def microbatch_capture_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,24 @@ def hashtag_daily_trend(posts: DataFrame) -> DataFrame:
     return per_row.groupBy("created_day", "tag").agg(F.count(F.lit(1)).alias("post_count"))
 
 
+def hashtag_spread_by_zone(posts: DataFrame) -> DataFrame:
+    """(tag, time_zone, first_seen, lag_seconds, posts): when each time zone picked a tag up.
+
+    ``lag_seconds`` is how long after its first sighting in any zone; ``posts``
+    counts distinct ids.  Rows without a zone or a creation time are left out.
+    """
+    seen = (
+        posts.select("id", F.col("user.timeZone").alias("time_zone"), created_time("createdAt").alias("t"), F.array_distinct(casefolded_tags()).alias("tags"))
+        .where(F.col("time_zone").isNotNull() & F.col("t").isNotNull())
+        .select("id", "time_zone", "t", F.explode("tags").alias("tag"))
+    )
+    zones = seen.groupBy("tag", "time_zone").agg(F.min("t").alias("first_seen"), F.countDistinct("id").alias("posts"))
+    # A tag has at most one row per zone here.
+    earliest = F.min("first_seen").over(Window.partitionBy("tag"))
+    lag = F.unix_seconds("first_seen") - F.unix_seconds(earliest)
+    return zones.select("tag", "time_zone", "first_seen", lag.alias("lag_seconds"), "posts")
+
+
 def hashtag_hourly_bursts(
     posts: DataFrame, trailing_hours: int = 24, min_ratio: float = 3.0
 ) -> DataFrame:
@@ -103,3 +121,14 @@ e AS (SELECT rid, unnest(tags) AS tag FROM t)
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS post_count
 FROM e a JOIN e b ON a.rid = b.rid AND a.tag < b.tag GROUP BY 1, 2
 """
+
+HASHTAG_SPREAD_BY_ZONE_SQL = """
+WITH z AS (
+  SELECT lower(tag.text) AS tag, time_zone, min(t) AS first_seen, count(DISTINCT id) AS posts
+  FROM (SELECT id, p."user".timeZone AS time_zone, unnest(hashtagEntities) AS tag,
+               try_strptime(createdAt, '%b %-d, %Y %-I:%M:%S %p') AS t FROM posts p)
+  WHERE time_zone IS NOT NULL AND t IS NOT NULL AND tag.text IS NOT NULL GROUP BY 1, 2)
+SELECT tag, time_zone, first_seen,
+       CAST(epoch(first_seen) - epoch(min(first_seen) OVER (PARTITION BY tag)) AS BIGINT) AS lag_seconds, posts
+FROM z
+"""

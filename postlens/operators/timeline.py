@@ -39,6 +39,30 @@ def zone_activity_by_day(posts: DataFrame) -> DataFrame:
     )
 
 
+def zone_day_peaks(posts: DataFrame) -> DataFrame:
+    """(time_zone, created_day, peak_hour, peak_posts, day_posts, share): the busiest UTC hour of each zone and day.
+
+    Rows are counted, repeats too; of equally busy hours the earliest counts.
+    """
+    hours = (
+        posts.select(F.col("user.timeZone").alias("time_zone"), created_time("createdAt").alias("t"))
+        .where(F.col("time_zone").isNotNull() & F.col("t").isNotNull())
+        .groupBy("time_zone", utc_day("t").alias("created_day"), F.pmod(F.floor(F.unix_seconds("t") / 3600), F.lit(24)).cast("int").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    days = hours.groupBy("time_zone", "created_day").agg(
+        F.max(F.struct("n", (-F.col("hour")).alias("early"))).alias("peak"), F.sum("n").alias("day_posts")
+    )
+    return days.select(
+        "time_zone",
+        "created_day",
+        (-F.col("peak.early")).alias("peak_hour"),
+        F.col("peak.n").alias("peak_posts"),
+        "day_posts",
+        (F.col("peak.n") / F.col("day_posts")).alias("share"),
+    )
+
+
 def last_post_per_interval(posts: DataFrame, interval: str = "1 second") -> DataFrame:
     """The last-created row of each epoch-aligned interval: window_start, id, received_at.
 
@@ -129,3 +153,15 @@ def author_reach_by_zone(posts: DataFrame) -> DataFrame:
     return per_author.groupBy("time_zone", "created_day").agg(
         F.count(F.lit(1)).alias("authors"), F.sum("followers").alias("follower_reach")
     )
+
+
+# DuckDB reference SQL over a ``posts`` view.
+ZONE_DAY_PEAKS_SQL = """
+WITH h AS (
+  SELECT time_zone, CAST(t AS DATE) AS created_day, CAST(hour(t) AS INTEGER) AS hour, count(*) AS n
+  FROM (SELECT p."user".timeZone AS time_zone, try_strptime(createdAt, '%b %-d, %Y %-I:%M:%S %p') AS t FROM posts p)
+  WHERE time_zone IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2, 3)
+SELECT time_zone, created_day, arg_max(hour, (n, -hour)) AS peak_hour, max(n) AS peak_posts,
+       CAST(sum(n) AS BIGINT) AS day_posts, max(n) / sum(n) AS share
+FROM h GROUP BY 1, 2
+"""

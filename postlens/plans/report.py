@@ -25,8 +25,9 @@ from postlens.functions.records import ranking_line
 from postlens.functions.text import first_hashtag
 from postlens.functions.time import day_prefix
 from postlens.operators.aggregates import top_k, top_k_per_group
-from postlens.schema import RANKINGS, REPORT_COLUMNS
+from postlens.schema import POST_SCHEMA, RANKINGS, REPORT_COLUMNS
 from postlens.sources import files
+from postlens.sources.capture_files import malformed_lines, parsed_posts
 
 _FOLDERS = {key: folder for key, folder, _, _ in RANKINGS}
 _LINE_KEYS = {key: keys for key, _, keys, _ in RANKINGS}
@@ -47,7 +48,7 @@ def _grouping_id(by: Sequence[str], members: Sequence[str]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(cols) if c not in set(by) | set(members))
 
 
-def ranking_groups(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking_groups(posts: DataFrame, by: Sequence[str] = (), once_per: str | None = None) -> DataFrame:
     """Every group the five rankings rank, in one small table without texts.
 
     One ``GROUPING SETS`` aggregate over a single scan produces counts per
@@ -58,11 +59,13 @@ def ranking_groups(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     authors, zones, days, languages and tags, not by the archive.
     Columns: ``*by``, gid, lang, time_zone, day_prefix, hashtag, screen_name,
     n (rows, or distinct texts for author groups), total_favourites,
-    total_followers.
+    total_followers.  With ``once_per``, a column such as the post id, ``n`` counts its
+    distinct values in place of rows.
     """
-    by = list(by)
+    by, each = list(by), [once_per] if once_per else []
     base = posts.select(
         *by,
+        *each,
         F.col("user.lang").alias("lang"),
         F.col("user.timeZone").alias("time_zone"),
         day_prefix("createdAt").alias("day_prefix"),
@@ -72,18 +75,19 @@ def ranking_groups(posts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("user.favouritesCount").alias("favourites"),
         F.col("user.followersCount").alias("followers"),
     )
-    sets = [by + members for members in _SETS.values()]
-    first = base.groupingSets(sets, *(by + _SET_COLUMNS)).agg(
+    sets = [by + members + (each if name != "user_texts" else []) for name, members in _SETS.items()]
+    # The counted column comes first, so that it only adds a leading bit to the grouping id.
+    first = base.groupingSets(sets, *(each + by + _SET_COLUMNS)).agg(
         F.count(F.lit(1)).alias("n"),
         F.max("favourites").alias("peak_favourites"),
         F.max("followers").alias("peak_followers"),
-        F.grouping_id().alias("gid"),
+        F.grouping_id().bitwiseAND(F.lit((1 << len(by + _SET_COLUMNS)) - 1)).alias("gid"),
     )
     user_gid = _grouping_id(by, _SETS["user_texts"])
     kept = first.where((F.col("gid") != user_gid) | (F.col("text").isNotNull() & (F.col("text") != "")))
     is_user = F.col("gid") == user_gid
     return kept.groupBy(*by, "gid", "lang", "time_zone", "day_prefix", "hashtag", "screen_name").agg(
-        F.sum(F.when(is_user, F.lit(1)).otherwise(F.col("n"))).alias("n"),
+        F.sum(F.when(is_user | F.lit(bool(once_per)), F.lit(1)).otherwise(F.col("n"))).alias("n"),
         F.sum("peak_favourites").alias("total_favourites"),
         F.sum("peak_followers").alias("total_followers"),
     )
@@ -295,6 +299,26 @@ def analysis_report(posts: DataFrame, result_dir: str, fmt: str = "lines") -> Da
     return report.select(*REPORT_COLUMNS)
 
 
+def all_captures_report(posts: DataFrame, lines: DataFrame, work_dir: str) -> DataFrame:
+    """Merge captures of both formats into one archive and rank all of it, each post once.
+
+    ``work_dir`` gets the archive in the posts layout without exact repeats, the
+    malformed lines with their position, and a folder per ranking.  Languages, zones
+    and tags count distinct post ids, so a post that several captures hold counts once
+    under each label.  Rows without an id are left out.
+    """
+    spark, work_dir = posts.sparkSession, work_dir.rstrip("/")
+    files.require_new_or_empty(spark, work_dir)
+    malformed_lines(lines).write.parquet(f"{work_dir}/malformed")
+    parsed = parsed_posts(lines, keep=("run_id",)).withColumn("received_at", F.lit(None).cast("timestamp"))
+    merged = posts.select(*POST_SCHEMA.names).unionByName(parsed.select(*POST_SCHEMA.names))
+    merged.where(F.col("id").isNotNull()).distinct().write.parquet(f"{work_dir}/archive")
+    archive = spark.read.schema(POST_SCHEMA).parquet(f"{work_dir}/archive")
+    report = rankings_from_groups(ranking_groups(archive, once_per="id").checkpoint()).checkpoint()
+    write_report_folders(report, f"{work_dir}/rankings")
+    return report.select(*REPORT_COLUMNS)
+
+
 def report_from_location(
     spark, input_path: str, result_dir: str, input_format: str = "parquet", fmt: str = "lines"
 ) -> DataFrame:

@@ -9,6 +9,8 @@ count as 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def report_chart_series(lines: DataFrame) -> DataFrame:
     c = classify_report_lines(lines).where(F.col("record").isNotNull())
     r = F.col("record")
     # The label is the value of the record's first key, null if that is null.
-    first_key = F.json_object_keys(strip_record_separator("line"))[0]
+    first_key = F.get(F.json_object_keys(strip_record_separator("line")), F.lit(0))
     label = F.coalesce(*[F.when(first_key == key, r[key]) for key in sorted(set(LABEL_KEY_BY_RANKING.values()))])
     number = number_or_zero(F.coalesce(*[r[k] for k in NUMBER_KEYS]))
     w = Window.partitionBy("report_id", "ranking").orderBy("line_no")
@@ -97,13 +99,20 @@ def read_ranking_files(spark: SparkSession, report_dirs: list[str] | str) -> Dat
     return lines.select("report_dir", "ranking", (F.col("pos") + 1).alias("line_no"), "line")
 
 
-def ranking_series(ranking: DataFrame, label: Column | str, value: Column | str, order: Column | str = "rank") -> DataFrame:
-    """Reduce any ranking to an ordered (rank, label, value) chart series; repeated labels stay."""
+def ranking_series(
+    ranking: DataFrame, label: Column | str, value: Column | str, order: Column | str = "rank", by: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce rankings to ordered (``*by``, rank, label, value) chart series; repeated labels stay.
+
+    ``by`` names the columns that tell several rankings apart, such as report and
+    ranking; without them the table is one ranking, already cut to its top rows.
+    """
     lab = F.col(label) if isinstance(label, str) else label
     val = F.col(value) if isinstance(value, str) else value
     ordered = F.col(order) if isinstance(order, str) else order
     return ranking.select(
-        F.row_number().over(Window.orderBy(ordered)).cast("int").alias("rank"),
+        *by,
+        F.row_number().over(Window.partitionBy(*by).orderBy(ordered)).cast("int").alias("rank"),
         lab.cast("string").alias("label"),
         val.alias("value"),
     )

@@ -33,8 +33,15 @@ class CachedPosts:
 def sql_over_cached_posts(
     posts: DataFrame, query: str, view: str = "posts", columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Cache ``columns`` of the archive (default: all) as ``view`` and answer one SQL query over them."""
-    return CachedPosts(posts, view, columns).sql(query)
+    """Cache ``columns`` of the archive (default: all) as ``view``, answer one SQL query over them and release the cache.
+
+    The answer is kept in the session's checkpoint folder.
+    """
+    cached = CachedPosts(posts, view, columns)
+    try:
+        return cached.sql(query).checkpoint()
+    finally:
+        cached.release()
 
 
 # A default question: posts and distinct authors per author language.

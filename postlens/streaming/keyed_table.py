@@ -12,7 +12,9 @@ per language, per hashtag and hour).  Tables that grow with the feed (one row
 per post id or per text) use deltas instead: each batch writes only the keys
 it changed to ``<path>/delta/batch_id=<id>`` (overwritten on replay), readers
 reduce base and deltas with the table's merge rule, and ``compact`` folds the
-deltas into a new base version.  A batch then costs only its own rows.
+deltas into a new base version.  A batch then costs only its own rows.  Deltas
+without a ``_SUCCESS`` marker are not read, and those that two bases hold are deleted by
+the process that wrote them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.sources import files
 
+
 class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep_versions: int = 2):
         self.spark = spark
@@ -30,6 +33,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.keep_versions = keep_versions
         self._written: list[int] = []
+        self._deltas_written: list[int] = []
 
     def versions(self) -> list[int]:
         """Committed versions, oldest first."""
@@ -83,32 +87,42 @@ class KeyedTable:
         reads stay short on long-running streams.  Compaction at a batch is
         deterministic, so a replay rebuilds the same base.
         """
-        changed.write.mode("overwrite").parquet(f"{self.path}/delta/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(self._delta_path(batch_id))
+        self._deltas_written.append(batch_id)
         if combine is not None and batch_id > 0 and batch_id % compact_every == 0:
             self.compact(combine, batch_id)
 
-    def _deltas(self, after: int | None) -> list[str]:
+    def _delta_path(self, batch_id: int) -> str:
+        return f"{self.path}/delta/batch_id={batch_id}"
+
+    def read_delta(self, batch_id: int) -> DataFrame:
+        """What one batch changed."""
+        return self.spark.read.parquet(self._delta_path(batch_id))
+
+    def _parts(self, before: int | None) -> tuple[int | None, list[str]]:
+        """The newest base and the paths of it and all later complete deltas, older than ``before`` when given."""
+        base = max((v for v in self.versions() if before is None or v < before), default=None)
         names = files.list_names(self.spark, f"{self.path}/delta")
         ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-        return [f"{self.path}/delta/batch_id={i}" for i in ids if after is None or i > after]
-
-    def read_merged(self, combine: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """Base version (if any) and every later delta, reduced by ``combine``."""
-        versions = self.versions()
-        base_version = versions[-1] if versions else None
-        paths = self._deltas(base_version)
-        if base_version is not None:
-            paths.insert(0, self._version_path(base_version))
-        if not paths:
-            return None
-        return combine(self.spark.read.parquet(*paths))
+        ids = [i for i in ids if (base is None or i > base) and (before is None or i < before)]
+        paths = [self._delta_path(i) for i in ids if files.exists(self.spark, f"{self._delta_path(i)}/_SUCCESS")]
+        return base, paths if base is None else [self._version_path(base), *paths]
+
+    def read_merged(self, combine: Callable[[DataFrame], DataFrame], before: int | None = None) -> DataFrame | None:
+        """Base version (if any) and every later delta, reduced by ``combine``; with ``before`` as that batch found them."""
+        _, paths = self._parts(before)
+        return combine(self.spark.read.parquet(*paths)) if paths else None
 
     def compact(self, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Fold the base and the deltas up to ``batch_id`` into base version ``batch_id``."""
-        versions = [v for v in self.versions() if v < batch_id]
-        base = versions[-1] if versions else None
-        paths = [p for p in self._deltas(base) if int(p.rsplit("=", 1)[1]) <= batch_id]
-        if base is not None:
-            paths.insert(0, self._version_path(base))
-        if paths:
-            self._commit(combine(self.spark.read.parquet(*paths)), batch_id)
+        base = max((v for v in self.versions() if v < batch_id), default=None)
+        _, paths = self._parts(before=batch_id)
+        if files.exists(self.spark, f"{self._delta_path(batch_id)}/_SUCCESS"):
+            paths.append(self._delta_path(batch_id))
+        if not paths:
+            return
+        self._commit(combine(self.spark.read.parquet(*paths)), batch_id)
+        # The older base holds these too, so a replay of this batch doesn't need them.
+        for folded in [i for i in self._deltas_written if base is not None and i <= base]:
+            files.delete_own(self.spark, self._delta_path(folded))
+            self._deltas_written.remove(folded)

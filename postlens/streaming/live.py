@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.text import first_hashtag
-from postlens.functions.time import created_time
+from postlens.functions.time import created_time, utc_day
 from postlens.operators.projections import filter_nonempty_text
 from postlens.operators.rankings import zone_totals_from_peaks
 from postlens.streaming.keyed_table import KeyedTable
@@ -174,6 +174,81 @@ def read_posts_by_id(spark, table_dir: str) -> DataFrame | None:
     return KeyedTable(spark, table_dir, ["id"]).read_merged(best_delivery)
 
 
+def newest_deliveries(rows: DataFrame) -> DataFrame:
+    """Merge rule of the current deliveries: the newest per post id, with nothing to take back."""
+    newest = rows.groupBy("id").agg(F.max("delivery").alias("delivery"))
+    return newest.withColumn("replaced", F.lit(None).cast(newest.schema["delivery"].dataType))
+
+
+def engagement_changes(delivered: DataFrame) -> DataFrame:
+    """What (id, delivery, replaced) rows add to each (created_day, time_zone), less what their posts added before."""
+
+    def signed(delivery: str, sign: int) -> DataFrame:
+        d = F.col(delivery)
+        return delivered.where(d.isNotNull()).select(
+            utc_day(created_time(d["createdAt"])).alias("created_day"),
+            d["timeZone"].alias("time_zone"),
+            F.lit(sign).cast("long").alias("posts"),
+            (sign * d["retweetCount"]).alias("retweets"),
+            (sign * d["favoriteCount"]).alias("favorites"),
+        )
+
+    return summed_engagement(signed("delivery", 1).unionByName(signed("replaced", -1)))
+
+
+def summed_engagement(rows: DataFrame) -> DataFrame:
+    """Merge rule of the engagement totals: figures add up per (created_day, time_zone)."""
+    figures = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("posts", "retweets", "favorites")]
+    return rows.groupBy("created_day", "time_zone").agg(*figures)
+
+
+def live_engagement_totals(
+    posts: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, wait: bool = True
+) -> StreamingQuery:
+    """Totals of posts, retweets and favourites per creation day and zone, corrected when a post is delivered again.
+
+    Each post counts once, by its newest delivery: the latest ``received_at``,
+    then the largest counters, creation text and zone.  A batch looks its posts up in
+    the table of current deliveries, records those that are newer together with
+    what they replace, and adds the difference to the totals.  Both tables are
+    read as they were before the batch, so a replayed batch changes nothing.
+    Ids rise with time, so the look-up only reads the range of ids that a batch has.
+    ``read_engagement_totals`` reads the result.
+    """
+    current = KeyedTable(posts.sparkSession, f"{table_dir}/deliveries", ["id"])
+    totals = KeyedTable(posts.sparkSession, f"{table_dir}/totals", ["created_day", "time_zone"])
+    delivery = F.struct("received_at", "retweetCount", "favoriteCount", "createdAt", F.col("user.timeZone").alias("timeZone"))
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return newest_deliveries(rows).repartitionByRange("id").sortWithinPartitions("id")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        newest = newest_deliveries(batch.where(F.col("id").isNotNull()).select("id", delivery.alias("delivery"))).persist()
+        try:
+            low, high = newest.agg(F.min("id"), F.max("id")).first()
+            if low is None:
+                return
+            known = current.read_merged(lambda rows: newest_deliveries(rows.where(F.col("id").between(low, high))), before=batch_id)
+            if known is not None:
+                known = known.select("id", F.col("delivery").alias("before"))
+                changed = newest.join(known, "id", "left").where("before is null or delivery > before")
+                newest_here = changed.select("id", "delivery", F.col("before").alias("replaced"))
+            else:
+                newest_here = newest
+            current.write_delta(newest_here, batch_id, by_id)
+        finally:
+            newest.unpersist()
+        totals.merge(engagement_changes(current.read_delta(batch_id)), batch_id, summed_engagement)
+
+    return _run(_foreach(posts, on_batch, checkpoint_dir, "append"), trigger, wait)
+
+
+def read_engagement_totals(spark, table_dir: str) -> DataFrame | None:
+    """(created_day, time_zone, posts, retweets, favorites) of the pairs that hold a post."""
+    table = KeyedTable(spark, f"{table_dir}/totals", ["created_day", "time_zone"]).read()
+    return None if table is None else table.where("posts > 0")
+
+
 def dedup_first_arrival(
     posts: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
