@@ -8,6 +8,8 @@ every executor and a restarted driver see the same files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,13 +52,29 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/postlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Spark can delete the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Cuts the lineage at a compressed table that outlives any executor; later
-    reads prune columns and see the table's real size.  Its files stay until the
-    shared folder is cleared.
+    reads prune columns and see the table's real size.  What was shuffled to make it
+    is deleted at once, so a job of many steps only holds one step's shuffles.  The
+    table's own files stay until the shared folder is cleared.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with _shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
