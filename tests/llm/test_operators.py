@@ -192,6 +192,33 @@ def test_short_lines_that_differ_by_little_are_repeats(spark):
     assert plain(repeated.select("doc_id", "dropped").collect()) == [(1, [0, 1, 2])]
 
 
+def test_repeated_lines_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choice("abcdeé") for _ in range(rng.randrange(2, 9))) for _ in range(60)]
+    base = [" ".join(rng.choice(vocabulary) for _ in range(rng.randrange(6, 14))) for _ in range(40)]
+    # Copies with one word more, or in capitals, and some chains of copies of copies.
+    lines = base + [f"{b} {rng.choice('xyz')}" for b in base[:20]] + [f"{b} xx yy" for b in base[:10]] + [b.upper() for b in base[5:12]]
+    rows = [(i, "\n".join(rng.sample(lines, 6)) + "\n \n", None, 0, "", "") for i in range(50)]
+    rows += [rows[0], (51, None, None, 0, "", ""), (52, "x", None, 0, "", "")]
+    monkeypatch.setattr(line_dedup, "HELD", 500)
+    places = sorted({(r[0], n, line) for r in rows for n, line in enumerate((r[1] or "").split("\n")) if line.strip()})
+    sets = [{s[i : i + 5] for i in range(max(1, len(s) - 4))} for s in (lowered(line) for _, _, line in places)]
+    group = list(range(len(places)))
+    for i in range(len(places)):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                group = [group[j] if g == group[i] else g for g in group]
+    first = {}
+    for (doc, n, _), g in zip(places, group):
+        first.setdefault(g, (doc, n))
+    expected = collections.defaultdict(list)
+    for (doc, n, _), g in zip(places, group):
+        if first[g] != (doc, n):
+            expected[doc].append(n)
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    assert {r.doc_id: r.dropped for r in found.collect()} == dict(expected)
+
+
 def test_line_shingles_are_runs_of_characters():
     lines = ["", "é", "Añb", "日本語の文字列", "abcdefg", "ABCDEfg"]
     hashes, ranges = line_dedup.line_shingles(pa.array(lines))
