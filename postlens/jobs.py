@@ -236,6 +236,13 @@ def latest_delivery_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.write_latest_deliveries(read_posts(spark, data_dir), new_work_dir(spark, "latest_delivery"))
 
 
+def capture_backfill_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts that captured ones answer or retweet but that no capture of either format holds."""
+    columns = ("id", "inReplyToStatusId", "retweetedStatus")
+    parsed = capture_files.parsed_posts(read_capture_lines(spark, data_dir))
+    return deliveries.capture_backfill_list(read_posts(spark, data_dir).select(*columns).unionByName(parsed.select(*columns)))
+
+
 def user_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current profile per author, written as a table keyed by user id."""
     table = KeyedTable(spark, new_work_dir(spark, "user_profiles"), ["user_id"])

@@ -13,6 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.operators import deliveries
 from postlens.operators.keywords import keyword_matches
 from postlens.plans import report, series
 from postlens.schema import CAPTURE_LINE_SCHEMA, POST_SCHEMA
@@ -152,6 +153,16 @@ def test_all_captures_count_each_post_once(spark, scratch):
     assert os.path.isdir(f"{scratch}/once/rankings/Idiomas")
 
 
+def test_missing_posts_are_listed(spark):
+    rows = [
+        {"id": 1, "inReplyToStatusId": 50}, {"id": 1, "inReplyToStatusId": 50}, {"id": 2, "inReplyToStatusId": 1},
+        {"id": 3, "inReplyToStatusId": -1, "retweetedStatus": {"id": 50}}, {"id": 4, "retweetedStatus": {"id": 51}},
+        {"id": 5, "inReplyToStatusId": 52, "retweetedStatus": {"id": 52}}, {"inReplyToStatusId": 53}, {"id": 6},
+    ]
+    found = deliveries.capture_backfill_list(posts_from_dicts(spark, rows)).select("post_id", "replies", "retweets")
+    assert as_set(found.collect()) == [(50, 1, 1), (51, 0, 1), (52, 1, 1)]
+
+
 WRONG = ['{"text":5}', '{"text":true}', '{"text":{"a":1}}', '{"user":{"lang":["en"]}}', '{"hashtagEntities":[{"text":1}]}', '{"id":"x"}']
 RIGHT = ['{"text":"\\"text\\":5"}', '{"text":null}', '{"extra":{"text":5},"id":1}', "{}", '{"text" : "a"}', '{"lang":"name","id":2}']
 
