@@ -58,12 +58,12 @@ def text_names(documents: DataFrame, block: int = BLOCK_CHARACTERS) -> DataFrame
     """One row per document: (doc_id, text_sha256, level, name); equal (level, name) means equal texts."""
     text = F.coalesce(lower_ascii(F.col("text")), F.lit(""))
     count = F.greatest(F.ceil(F.length("body") / block), F.lit(1)).cast("int")
+    # One pass over the text, however long it is.
+    cut = F.regexp_extract_all("body", F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
     blocks = documents.select("doc_id", text.alias("body")).select(
         "doc_id",
         F.sha2("body", 256).alias("text_sha256"),
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.substring("body", i * block + 1, F.lit(block)))
-        ).alias("at", "content"),
+        F.posexplode(F.when(F.col("body") == "", F.array(F.lit(""))).otherwise(cut)).alias("at", "content"),
         count.alias("n"),
     )
     rows = stored(_block_names(blocks, 0), "named-blocks")

@@ -91,6 +91,13 @@ def test_exact_duplicates(documents, empty, block):
     assert exact_dedup.exact_duplicates(empty).count() == 0
 
 
+def test_texts_of_several_megabytes_are_compared(spark):
+    long = "Añ 😀\r\n\u2028" * 600_000
+    rows = [(1, long), (2, long.upper().replace("Ñ", "ñ")), (3, long + "x"), (4, None)]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in found} == {1: (2, 2), 2: (2, 2), 3: (3, 1), 4: (4, 1)}
+
+
 @pytest.mark.parametrize("window,most", [(400, 4000), (40, 2)])
 def test_repeats_are_removed(documents, empty, window, most):
     rows = documents.collect()
