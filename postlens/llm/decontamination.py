@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.llm import flat
@@ -134,6 +134,21 @@ def _with_word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch["document"], batch["digest"], counts], ["document", "digest", "n_words"])
 
 
+def stretches(matches: DataFrame) -> DataFrame:
+    """(digest, n_hit, spans): the matches of each text, with those that touch or overlap made one."""
+    by_start = Window.partitionBy("digest").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
+    return (
+        matches.select("digest", "start", "end", begins.alias("begins"))
+        .withColumn("stretch", F.sum("begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("digest", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy("digest")
+        .agg(F.sum(F.col("end") - F.col("start")).alias("n_hit"), F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    )
+
+
 def contamination(
     documents: DataFrame,
     items: DataFrame,
@@ -196,40 +211,24 @@ def contamination(
         .join(hits, "digest")
         .mapInArrow(windows_of, "digest binary, start int, end int, words string")
     )
-    reach = F.aggregate(
-        F.array_sort("found"),
-        F.expr("array(struct(0 as start, 0 as end))"),
-        lambda done, s: F.when(
-            F.element_at(done, -1)["end"] >= s["start"],
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(
-                    F.struct(
-                        F.element_at(done, -1)["start"].alias("start"),
-                        F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                    )
-                ),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    matched = (
-        candidates.join(windows.select("item_id", "words"), "words")
+    # A passage's occurrences and the items that hold it are multiplied nowhere: both can be many.
+    matches = stored(candidates.join(windows.select("words").distinct(), "words").distinct(), "benchmark-matches")
+    held = (
+        matches.select("digest", "words")
+        .distinct()
+        .join(windows.select("item_id", "words").distinct(), "words")
         .groupBy("digest")
-        .agg(
-            F.collect_set(F.struct("start", "end")).alias("found"),
-            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
-        )
-        .select("digest", "items", F.filter(reach, lambda s: s["end"] > s["start"]).alias("spans"))
+        .agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     )
+    matched = stretches(matches).join(held, "digest")
     none = F.array().cast("array<string>")
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return (
         keyed.mapInArrow(_with_word_counts, keyed.drop("body").schema.add("n_words", "long"))
         .join(matched, "digest", "left")
         .select(
             "document",
             "n_words",
-            F.coalesce(hit, F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("items", none).alias("items"),
             F.coalesce("spans", F.expr("cast(array() as array<struct<start: int, end: int>>)")).alias("spans"),
         )
