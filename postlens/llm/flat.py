@@ -158,13 +158,18 @@ def grams(hashes: np.ndarray, ranges: np.ndarray, size: int) -> tuple[np.ndarray
 
 
 def signatures(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
-    """``size`` min-hashes of each range of ``hashes``, a row each; empty ranges get the largest value."""
+    """``size`` min-hashes of each range of ``hashes``, a row each; empty ranges get the largest value.
+
+    Every permutation gives two of them: its smallest value and, half a row
+    on, its largest, which is as good a sample of the range as the smallest.
+    """
     out = np.full((len(ranges) - 1, size), np.iinfo(np.uint32).max, dtype=np.uint32)
     full = np.flatnonzero(np.diff(ranges) > 0)
     short = (hashes >> U64(32)).astype(np.uint32)
-    seeds = mix(np.arange(1000, 1000 + size, dtype=U64))
+    half = (size + 1) // 2
+    seeds = mix(np.arange(1000, 1000 + half, dtype=U64))
     factors, masks = (seeds >> U64(32)).astype(np.uint32) | np.uint32(1), seeds.astype(np.uint32)
-    # Runs of texts that fit the processor's cache, each hashed `size` times there.
+    # Runs of texts that fit the processor's cache, each hashed `half` times there.
     step, at = 1 << 15, 0
     while at < len(full):
         begin = ranges[full[at]]
@@ -172,9 +177,13 @@ def signatures(hashes: np.ndarray, ranges: np.ndarray, size: int) -> np.ndarray:
         part = full[at:stop]
         block = short[begin : ranges[part[-1] + 1]]
         starts = ranges[part] - begin
-        hashed = np.empty_like(block)
-        for i in range(size):
-            out[part, i] = np.minimum.reduceat(np.multiply(np.bitwise_xor(block, masks[i], out=hashed), factors[i], out=hashed), starts)
+        hashed, ends = np.empty_like(block), np.empty((size, len(part)), dtype=np.uint32)
+        for i in range(half):
+            np.multiply(np.bitwise_xor(block, masks[i], out=hashed), factors[i], out=hashed)
+            np.minimum.reduceat(hashed, starts, out=ends[i])
+            if half + i < size:
+                np.maximum.reduceat(hashed, starts, out=ends[half + i])
+        out[part] = ends.T
         at = stop
     return out
 

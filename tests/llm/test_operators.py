@@ -11,6 +11,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from postlens.llm import (
     byte_bpe,
     decontamination,
     exact_dedup,
+    flat,
     line_dedup,
     ngram_join,
     secret_scan,
@@ -146,6 +148,27 @@ def test_contamination(spark, documents, empty):
     assert decontamination.contamination(documents, table.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_long_text_with_many_separate_hits(spark):
+    n = 60_000
+    text = "listed word, " + "other listed word. " * n
+    rows = [(1, text), (2, text), (3, "listed")]
+    items = [(1, "listed word"), (2, "Listed Word"), (3, "absent")]
+    found = decontamination.contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).select("document.doc_id", "n_words", "n_hit", "items", F.size("spans").alias("spans"))
+    whole = (3 * n + 2, 2 * n + 2, ["1", "2"], n + 1)
+    assert plain(found.collect()) == [(1, *whole), (2, *whole), (3, 1, 0, [], 0)]
+
+
+def test_signatures_agree_as_often_as_sets_do():
+    rng = random.Random(5)
+    values = [rng.getrandbits(64) for _ in range(120)]
+    both = np.array(values[:100] + values[20:], dtype=np.uint64)  # 80 of 120 are shared
+    signed = flat.signatures(both, np.array([0, 100, 200, 200]), 2001)
+    assert abs((signed[0] == signed[1]).mean() - 80 / 120) < 0.05
+    assert (signed[2] == np.iinfo(np.uint32).max).all()
+
+
 def test_similar_documents(documents, empty):
     rows = documents.collect()
     sets = []
