@@ -1,29 +1,40 @@
 """Find secrets in documents: wide candidates, then a random forest that removes false positives.
 
-Any run of 16 or more key-like characters is a finding.  A forest over the
-finding's length, changes between kinds of characters, share covered by
-dictionary words, path and neighbouring words says which ones are secrets.  It
-learns from labelled findings; ``labels_by_format`` labels those whose format
-leaves no doubt, for a start without reviewed ones.  Formats are no feature, so
+Any run of 16 or more key-like characters is a finding, and so is any value of
+six or more characters that a credential's name and ``=`` or ``:`` introduce,
+such as a short password.  A forest over the finding's length, changes between
+kinds of characters, share covered by dictionary words, path and neighbouring
+words says which ones are secrets.
+
+The forest learns from labelled findings.  Without reviewed ones it starts with
+those whose format leaves no doubt (``labels_by_format``) and with generated
+examples (``examples``): keys and passwords on one side; commit hashes, UUIDs,
+checksums, dated paths and file names on the other.  Formats are no feature, so
 the forest must tell secrets of unknown formats by the rest.
 
-The dictionary is the ``DICTIONARY_WORDS`` most frequent words of all documents.
-Null and empty texts have no findings.  Everything runs as Spark functions.
+The dictionary is the ``DICTIONARY_WORDS`` most frequent words of all documents,
+ties in alphabetical order.  Null and empty texts have no findings; repeated
+rows have theirs once each; a text's length is not limited.  Everything runs as
+Spark functions.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.session import stored
 
 KEY_LIKE = r"[A-Za-z0-9+/_\-]{16,}"
+# What stands between a credential's name and its value, and such a value.
+INTRODUCED = r"""(?i)(pass|pwd|secret|token|key|auth|credential|bearer)[a-z_\-]{0,16}["']?[=:]["']?"""
+VALUE = r"""[^\s"'`,;()<>{}\[\]=:]{6,}"""
+IN_WORD = rf"{KEY_LIKE}|(?<={INTRODUCED}){VALUE}"
 NAME = r"[\p{L}0-9_\-]+"
 KNOWN_KEY = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z\-]{10,})$"
 HEXADECIMAL = r"^[0-9a-f]{16,}$"
@@ -31,25 +42,33 @@ CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|credential|bearer"
 TEST_PATHS = r"(?i)test|example|sample|fixture|mock"
 DICTIONARY_WORDS = 1000
 MAX_TRAINING_ROWS = 50_000
+EXAMPLES = 6000
 FEATURES = ["length", "changes", "covered", "test_path", "named", "assigned", "word_before", "word_after"]
 
 
 def findings(documents: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, path, place, run, lead, value, before, after) of every key-like run.
+    """(doc_id, path, place, run, lead, value, before, after) of every finding.
 
-    ``place`` counts the document's words from 0 and ``run`` the key-like runs
+    ``place`` counts the document's words from 0 and ``run`` the findings
     of a word.  ``lead`` is the word's text between the run before it, if any,
     and this one.  The nearest name in the word, such as that of a variable,
     counts as the word before a run.
     """
     words = F.split(F.coalesce("body", F.lit("")), r"\s+")
-    at = F.filter(
-        F.sequence(F.lit(1), F.size("words")),
-        lambda i: (F.length(F.element_at("words", i)) >= 16) & F.element_at("words", i).rlike(KEY_LIKE),
-    )
 
     def near(i: Column) -> Column:
-        return F.coalesce(F.try_element_at("words", i), F.lit(""))
+        return F.coalesce(F.get("words", i - 1), F.lit(""))
+
+    def introduced(i: Column) -> Column:
+        """Whether the word before ends in a credential's name and a sign that its value follows."""
+        return near(i - 1).rlike(r"[=:]$") & near(i - 1).rlike(f"{INTRODUCED}$")
+
+    def holds_finding(i: Column) -> Column:
+        word = near(i)
+        long = (F.length(word) >= 16) & word.rlike(KEY_LIKE)
+        return long | (word.rlike("[=:]") & word.rlike(IN_WORD)) | ((F.length(word) >= 6) & introduced(i) & word.rlike(VALUE))
+
+    at = F.filter(F.sequence(F.lit(1), F.size("words")), holds_finding)
 
     found = documents.select("doc_id", F.col(path).alias("path"), F.col("text").alias("body")).withColumn("words", words)
     found = found.select(
@@ -63,11 +82,12 @@ def findings(documents: DataFrame, path: str = "source") -> DataFrame:
                     near(i).alias("word"),
                     F.concat_ws(" ", F.slice("words", F.greatest(i - 2, F.lit(1)), F.least(i - 1, F.lit(2)))).alias("before"),
                     near(i + 1).alias("after"),
+                    F.when(introduced(i), VALUE).otherwise(IN_WORD).alias("pattern"),
                 ),
             )
         ).alias("f"),
     ).select("doc_id", "path", "f.*")
-    found = found.withColumns({"runs": F.regexp_extract_all("word", F.lit(KEY_LIKE), F.lit(0)), "leads": F.split("word", KEY_LIKE, -1)})
+    found = found.withColumns({"runs": F.regexp_extract_all("word", F.col("pattern"), F.lit(0)), "leads": F.split("word", F.col("pattern"), -1)})
 
     def finding(value: Column, i: Column) -> Column:
         lead = F.get("leads", i)
@@ -85,9 +105,9 @@ def findings(documents: DataFrame, path: str = "source") -> DataFrame:
 
 
 def dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> Column:
-    """The most frequent words of three or more letters, longest first."""
+    """The most frequent words of three or more letters, longest first; a word that occurs once may be part of a key."""
     words = documents.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) >= 3")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    top = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(size)
     listed = sorted((r.word for r in top.collect()), key=lambda w: (-len(w), w))
     return F.from_json(F.lit(json.dumps(listed)), "array<string>")
 
@@ -119,24 +139,83 @@ def labels_by_format(found: DataFrame) -> DataFrame:
     return found.select("value", label.alias("is_secret")).where("is_secret is not null").distinct()
 
 
+def examples(spark: SparkSession, words: Column, n: int = EXAMPLES, seed: int = 0) -> DataFrame:
+    """(doc_id, text, source, value, is_secret): generated findings among dictionary words.
+
+    Half are secrets.  All values are hashes of the row's number or made of
+    dictionary words and such hashes, so none is real.
+    """
+
+    def word(k: int) -> Column:
+        place = F.pmod(F.xxhash64("id", F.lit(seed), F.lit(k)), F.greatest(F.size(words), F.lit(1))).cast("int")
+        return F.coalesce(F.get(words, place), F.lit("word"))
+
+    def one_of(k: int, *texts: str) -> Column:
+        return F.get(F.array(*[F.lit(t) for t in texts]), F.pmod(F.xxhash64("id", F.lit(seed), F.lit(k)), F.lit(len(texts))).cast("int"))
+
+    digest = F.sha2(F.concat_ws("-", F.lit(seed), "id"), 256)
+    letters = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+    number = F.conv(F.substring(digest, 1, 3), 16, 10)
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    date = F.date_format(F.date_add(F.lit("2015-01-01").cast("date"), number.cast("int")), "yyyy-MM-dd")
+    named = one_of(1, "password: ", "api_key=", "secret = ", "DB_PASSWORD=", "access_token: ", "auth_key: ")
+    other = one_of(2, "commit ", "id: ", "request_id=", "see ", "sha256: ", "version ", "file=")
+    kinds = [
+        (named, letters, 1),
+        (other, F.substring(digest, 1, 40), 0),
+        (named, F.concat(word(3), number, F.initcap(word(4))), 1),
+        (other, uuid, 0),
+        (named, F.substring(digest, 1, 32), 1),
+        (other, F.concat(F.lit("/"), F.translate(date, "-", "/"), F.lit("/"), F.concat_ws("-", word(3), word(4), word(5), word(6))), 0),
+        (one_of(1, "Bearer ", "token ", "key "), F.substring(letters, 1, 32), 1),
+        (other, F.concat_ws("_", word(3), word(4), date, F.lit("final")), 0),
+        (named, F.substring(letters, 1, 20), 1),
+        (one_of(1, "password: ", "key: ", "token: "), F.concat(word(3), word(4)), 0),
+    ]
+    made = F.array(*[F.struct(lead.alias("lead"), value.alias("value"), F.lit(secret).alias("is_secret")) for lead, value, secret in kinds])
+    rows = spark.range(n).withColumn("made", F.get(made, (F.col("id") % len(kinds)).cast("int")))
+    text = F.concat(word(7), F.lit(" "), word(8), F.lit(" "), F.col("made.lead"), F.col("made.value"), F.lit(" "), word(9))
+    return rows.select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(None).cast("string").alias("source"), "made.value", "made.is_secret")
+
+
+def example_findings(spark: SparkSession, words: Column, n: int = EXAMPLES, seed: int = 0) -> DataFrame:
+    """The findings in generated examples, with their features and ``label``."""
+    made = examples(spark, words, n, seed)
+    labels = made.select("doc_id", "value", F.col("is_secret").cast("double").alias("label"))
+    return with_features(findings(made), words).join(labels, ["doc_id", "value"])
+
+
 def scan(documents: DataFrame, labelled: DataFrame | None = None, path: str = "source") -> DataFrame:
     """Every finding with its features, ``probability`` of being a secret and ``is_secret``.
 
     ``labelled`` has ``value`` and a 0/1 ``is_secret``; a value labelled both
-    ways counts as a secret.  Without any labelled finding all stay, with no
-    probability.
+    ways counts as a secret.  If none of its values is found, all findings stay,
+    with no probability.
     """
-    found = stored(with_features(findings(documents, path), dictionary(documents)), "findings")
+    words = dictionary(documents)
+    found = stored(with_features(findings(documents, path), words), "findings")
     labels = (labels_by_format(found) if labelled is None else labelled).groupBy("value").agg(
         F.max(F.col("is_secret").cast("double")).alias("label")
     )
-    training = found.dropDuplicates(["value"]).join(labels.dropna(), "value")
+    # A value that is found often counts once, with the same features on every run.
+    training = found.groupBy("value").agg(F.min(F.struct(*FEATURES)).alias("f")).join(labels.dropna(), "value").select("value", "f.*", "label")
     share = min(1.0, MAX_TRAINING_ROWS / max(1, training.count()))
-    training = training.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < share * 1_000_000)
+    training = training.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < share * 1_000_000).drop("value")
+    if labelled is None:
+        training = training.unionByName(example_findings(documents.sparkSession, words).select(*FEATURES, "label"))
     if training.isEmpty():
         return found.withColumns({"probability": F.lit(None).cast("double"), "is_secret": F.lit(True)})
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=6, seed=1).fit(assembler.transform(training))
-    scored = forest.transform(assembler.transform(found))
+    return judged(found, fitted(training))
+
+
+def fitted(training: DataFrame) -> RandomForestClassificationModel:
+    """A forest that tells the two values of ``label`` apart by the features."""
+    forest = RandomForestClassifier(labelCol="label", numTrees=30, maxDepth=8, seed=1)
+    return forest.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(training))
+
+
+def judged(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """Findings with the forest's ``probability`` and whether that makes them secrets."""
+    scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
     probability = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
-    return scored.select(found["*"], probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
+    return scored.select(*found.columns, probability.alias("probability"), (probability >= 0.5).alias("is_secret"))
