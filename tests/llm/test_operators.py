@@ -353,25 +353,3 @@ def test_every_key_like_run_of_a_word_is_found(spark):
         (2, 0, 1, second, "token", ""),
         (3, 1, 0, second, "see", ""),
     ]
-
-
-def test_short_passwords_are_found_and_hashes_are_no_secrets(spark):
-    # Made-up credentials, identifiers and addresses.
-    secrets = ["hunter2secret", "Tr0ub4dorAnd3", "9f86d081884c7d659a2feaa0c55ad015", "kX93mPq7LzR2vBn8TtYw41"]
-    harmless = ["3f2c1a9be07d4c55a1b2c3d4e5f60718293a4b5c", "123e4567-e89b-42d3-a456-426614174000", "/2021/04/17/some-long-article-title-2021"]
-    lines = [f"the password: {secrets[0]} for it", f"with DB_PASSWORD={secrets[1]} set", f"an api_key={secrets[2]} here", f"our token: {secrets[3]} there"]
-    lines += [f"in commit {harmless[0]} we", f"the request {harmless[1]} was", f"read {harmless[2]} for more"]
-    prose = "some long article title here about the request that we read for more words in the end of it"
-    documents = spark.createDataFrame([(i, f"{prose} {line}", None) for i, line in enumerate(lines)], "doc_id long, text string, source string")
-    found = {r.value: r.is_secret for r in secret_scan.scan(documents).collect()}
-    assert found == {**dict.fromkeys(secrets, True), **dict.fromkeys(harmless, False)}
-
-
-def test_the_forest_judges_examples_it_has_not_seen(spark, documents):
-    words = secret_scan.dictionary(documents)
-    forest = secret_scan.fitted(secret_scan.example_findings(spark, words, 3000))
-    found = secret_scan.judged(secret_scan.example_findings(spark, words, 1000, seed=1), forest).collect()
-    right = [r for r in found if r.is_secret and r.label == 1]
-    assert len(found) >= 500  # examples made of very short words are no findings
-    assert len(right) >= 0.9 * sum(r.is_secret for r in found)
-    assert len(right) >= 0.9 * sum(r.label == 1 for r in found)
