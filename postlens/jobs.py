@@ -16,9 +16,11 @@ from postlens.operators import (
     approx,
     automation,
     communities,
+    coordination,
     deliveries,
     graphs,
     hashtags,
+    keyword_talk,
     keywords,
     learning,
     projections,
@@ -430,6 +432,26 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_texts(read_posts(spark, data_dir))
 
 
+def keyword_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most shared posts of every captured keyword and day."""
+    return keyword_talk.keyword_digest(read_posts(spark, data_dir), read_capture_runs(spark, data_dir))
+
+
+def keyword_opinion_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten authors per captured keyword whose posts about it most others answer or retweet."""
+    return keyword_talk.keyword_opinion_leaders(read_posts(spark, data_dir), read_capture_runs(spark, data_dir))
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words most typical of posts that mention each captured keyword."""
+    return keyword_talk.keyword_suggestions(read_posts(spark, data_dir), read_capture_runs(spark, data_dir))
+
+
+def coordinated_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of authors who repeatedly share the same things within a minute."""
+    return coordination.coordinated_authors(read_posts(spark, data_dir))
+
+
 # Models -----------------------------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from postlens.operators import automation, communities, hashtags, keywords, themes, timeline
+from postlens.operators import automation, communities, coordination, hashtags, keyword_talk, keywords, themes, timeline
 from postlens.sources.tables import read_capture_runs, read_posts
 from tests.conftest import as_set, duck, posts_from_dicts
 
@@ -20,6 +20,10 @@ STATED = {
     "spread": (lambda posts, runs: hashtags.hashtag_spread_by_zone(posts), hashtags.HASHTAG_SPREAD_BY_ZONE_SQL),
     "signals": (lambda posts, runs: automation.author_automation_signals(posts), automation.AUTHOR_AUTOMATION_SIGNALS_SQL),
     "voice": (keywords.keyword_share_of_voice, keywords.KEYWORD_SHARE_OF_VOICE_SQL),
+    "digest": (keyword_talk.keyword_digest, keyword_talk.KEYWORD_DIGEST_SQL),
+    "leaders": (keyword_talk.keyword_opinion_leaders, keyword_talk.KEYWORD_OPINION_LEADERS_SQL),
+    "suggestions": (keyword_talk.keyword_suggestions, keyword_talk.KEYWORD_SUGGESTIONS_SQL),
+    "coordination": (lambda posts, runs: coordination.coordinated_authors(posts), coordination.COORDINATED_AUTHORS_SQL),
 }
 
 
