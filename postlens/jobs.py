@@ -9,6 +9,8 @@ the result as a DataFrame.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from postlens.operators import (
     keywords,
     learning,
     projections,
+    pseudonyms,
     quality,
     rankings,
     similarity,
@@ -452,6 +455,19 @@ def coordinated_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordination.coordinated_authors(read_posts(spark, data_dir))
 
 
+def pseudonymised_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the archive with a lasting pseudonym for each account, texts included.
+
+    The session's ``spark.postlens.pseudonym.secret`` keeps pseudonyms the same from run to
+    run; without it each run draws its own.
+    """
+    secret = spark.conf.get("spark.postlens.pseudonym.secret", None) or secrets.token_hex(32)
+    work = new_work_dir(spark, "pseudonymised")
+    posts = pseudonyms.pseudonymised_archive(read_posts(spark, data_dir), secret.encode(), f"{work}/archive", f"{work}/accounts")
+    mentions = F.transform("userMentionEntities", lambda m: m["screenName"]).alias("mentions")
+    return posts.select("id", "received_at", F.col("user.screenName").alias("author"), mentions, "text")
+
+
 # Models -----------------------------------------------------------------------------------
 
 
