@@ -28,6 +28,8 @@ COLUMNS = 1 << 16
 
 # The shingles of a string column: hashes and each text's range of them.
 Shingler = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# How likely a search finds links, by their similarity.
+Chance = Callable[[np.ndarray], np.ndarray]
 
 
 def candidate_clusters(items: DataFrame) -> DataFrame:
@@ -70,12 +72,19 @@ def _shared_columns(item: np.ndarray, shingle: np.ndarray, group: np.ndarray) ->
 
 
 def links_of(
-    hashes: np.ndarray, ranges: np.ndarray, copies: np.ndarray, group: np.ndarray, side: np.ndarray | None, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Linked copies of every item, and the first item that its links lead to (or itself).
+    hashes: np.ndarray,
+    ranges: np.ndarray,
+    copies: np.ndarray,
+    group: np.ndarray,
+    side: np.ndarray | None,
+    threshold: float,
+    chance: Chance | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Linked copies of every item, the first item that its links lead to (or itself), and links like its own that stay unseen.
 
     Items of one ``group`` are compared, and stand together; with ``side`` only
-    those of different sides.
+    those of different sides.  ``chance`` says how likely a search finds a link of some
+    similarity: if half of such links are found, one is unseen for each.  Each link counts for one of its items.
     """
     n = len(ranges) - 1
     item, shingle = _distinct(hashes, ranges)
@@ -97,13 +106,17 @@ def links_of(
         for apart, (left, total) in enumerate(zip(pairs, common), start=1):
             total += np.bitwise_count(bits[left] & bits[left + apart]).sum(axis=1, dtype=np.int64)
     links, ends = np.zeros(n, dtype=np.int64), [np.zeros((2, 0), dtype=np.int64)]
+    unseen = np.zeros((2, n))
     for apart, (left, total) in enumerate(zip(pairs, common), start=1):
-        alike = (total > 0) & (total >= threshold * (sizes[left] + sizes[left + apart] - total) - 1e-9)
+        union = sizes[left] + sizes[left + apart] - total
+        alike = (total > 0) & (total >= threshold * union - 1e-9)
         left = left[alike]
+        if chance is not None:
+            unseen[:, left] += [np.ones(len(left)), 1 / chance(total[alike] / union[alike]) - 1]
         links[left] += copies[left + apart]
         links[left + apart] += copies[left]
         ends.append(np.stack([left, left + apart]))
-    return links, _first_reached(n, *np.concatenate(ends, axis=1))
+    return links, _first_reached(n, *np.concatenate(ends, axis=1)), unseen
 
 
 def _first_reached(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -122,12 +135,28 @@ def _first_reached(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def verified(
     clusters: DataFrame, bodies: DataFrame, shingler: Shingler, threshold: float = THRESHOLD
 ) -> tuple[DataFrame, DataFrame]:
-    """Exact links within clusters: (id, links) and the components (id, component) of linked items.
+    """Exact links within clusters: (id, links) and the components (id, component) of linked items; see ``exact_links``."""
+    return linked_parts(exact_links(clusters, bodies, shingler, threshold))
+
+
+def linked_parts(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(id, links) and (id, component) of what ``exact_links`` found."""
+    edges = found.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))
+    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    parts = connected_components(counts.select(F.col("id").alias("node")), edges)
+    return counts, parts.select(F.col("node").alias("id"), F.col("label").alias("component"))
+
+
+def exact_links(
+    clusters: DataFrame, bodies: DataFrame, shingler: Shingler, threshold: float = THRESHOLD, chance: Chance | None = None
+) -> DataFrame:
+    """(id, links, root, seen, unseen) of the items that have a link; several rows for items of large clusters.
 
     ``clusters`` is what ``candidate_clusters`` found; ``bodies`` has ``id``,
     ``copies`` and ``body`` of its items, each once.  Clusters of up to
     ``BLOCK`` items share tasks' groups of about that size; each pair of blocks
-    of a larger one is a group of its own.
+    of a larger one is a group of its own.  With ``chance``, ``seen`` and ``unseen`` add up to
+    the number of links found and the number that a search with this chance misses.
     """
     pools = max(1, clusters.count() // BLOCK)
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -152,18 +181,14 @@ def verified(
         hashes, ranges = shingler(table["body"].combine_chunks())
         group = np.unique(table["cluster"].to_numpy(), return_inverse=True)[1]
         side = None if table["a"][0] == table["b"][0] else table["mine"].to_numpy()
-        links, root = links_of(hashes, ranges, table["copies"].to_numpy(), group, side, threshold)
+        links, root, (seen, unseen) = links_of(hashes, ranges, table["copies"].to_numpy(), group, side, threshold, chance)
         ids = table["id"].to_numpy()
-        return pa.table({"id": ids, "links": links, "root": ids[root]})
+        return pa.table({"id": ids, "links": links, "root": ids[root], "seen": seen, "unseen": unseen})
 
-    found = stored(
+    return stored(
         dealt.join(bodies, "id")
         .groupBy("large", "pool", "a", "b")
-        .applyInArrow(compare, "id bigint, links bigint, root bigint")
+        .applyInArrow(compare, "id bigint, links bigint, root bigint, seen double, unseen double")
         .where("links > 0"),
         "links",
     )
-    edges = found.where("id != root").select(F.col("id").alias("src"), F.col("root").alias("dst"))
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    parts = connected_components(counts.select(F.col("id").alias("node")), edges)
-    return counts, parts.select(F.col("node").alias("id"), F.col("label").alias("component"))
