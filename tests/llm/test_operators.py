@@ -193,6 +193,33 @@ def test_similar_documents(documents, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_prefixes_connect_the_sets_that_share_them(spark):
+    rng = random.Random(11)
+    # Paths of three sizes of family, the largest spread over several tasks.
+    stems = [rng.getrandbits(44) for _ in range(40)]
+    paths = [[(rng.choice(stems[: 5 if i % 2 else 40]) << 20) + (rng.randrange(3) << 10) + rng.randrange(3) for _ in range(2)] for i in range(900)]
+    signed = [(i, [p - (1 << 64) if p >> 63 else p for p in own]) for i, own in enumerate(paths)]
+    links = ngram_join.forest_links(spark.createDataFrame(signed, "id long, paths array<long>").repartition(7)).collect()
+    for tree_bits, further in ((44, 0), (54, 1), (64, 2)):
+        def groups(pairs):
+            root = list(range(900))
+            def top(i):
+                while root[i] != i:
+                    i = root[i]
+                return i
+            for a, b in pairs:
+                root[max(top(a), top(b))] = min(top(a), top(b))
+            return [top(i) for i in range(900)]
+
+        first = {}
+        expected = [(i, first.setdefault((t, p >> (64 - tree_bits)), i)) for i, own in enumerate(paths) for t, p in enumerate(own)]
+        assert groups((r.src, r.dst) for r in links if r.further >= further) == groups(expected)
+        # A link says no more than its two sets share.
+        assert all(
+            any(a >> (64 - tree_bits) == b >> (64 - tree_bits) for a, b in zip(paths[r.src], paths[r.dst])) for r in links if r.further == further
+        )
+
+
 def test_repeated_lines(spark, empty):
     line = "a line of some length that stands in more than one document of this test, word for word"
     rows = [
