@@ -276,6 +276,14 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.dropped for r in found.collect()} == dict(expected)
 
 
+def test_band_keys_are_shuffled_in_little_room():
+    texts = pa.array(["\n".join(f"line {i} of text {j} in this test" for i in range(50)) for j in range(20)])
+    batches = list(line_dedup._meetings(4)(iter([pa.record_batch([texts], ["body"])])))
+    sizes = [sum(len(v or b"") for v in batch[c].to_pylist()) for batch in batches for c in ("keys", "lines")]
+    keys = sizes[0] // line_dedup.KEY_BYTES
+    assert keys > 1000 and sizes[0] + sizes[1] <= 11 * keys
+
+
 def test_line_shingles_are_runs_of_characters():
     lines = ["", "é", "Añb", "日本語の文字列", "abcdefg", "ABCDEfg"]
     hashes, ranges = line_dedup.line_shingles(pa.array(lines))
