@@ -93,3 +93,11 @@ def test_planted_themes_separate(spark):
         inside[found[i]["theme"]][name] += 1
     assert sum(c.most_common(1)[0][1] for c in inside.values()) > 0.9 * 900
     assert themes.capture_themes(posts_from_dicts(spark, posts[:1]).where("false")).count() == 0
+
+
+def test_words_are_counted_once_for_all_steps_of_the_fit(spark, monkeypatch):
+    kept, fit = [], themes.LDA.fit
+    monkeypatch.setattr(themes.LDA, "fit", lambda model, data: kept.append(data.storageLevel.useMemory) or fit(model, data))
+    posts = [{"id": i, "lang": "en", "text": f"snow{i % 7} rain{i % 5}"} for i in range(20)]
+    assert themes.capture_themes(posts_from_dicts(spark, posts), themes=2).count() == 20
+    assert kept == [True]
