@@ -23,8 +23,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postlens.llm import flat
 from postlens.operators.similar_sets import distinct_sorted
@@ -164,6 +166,37 @@ def _training_sample(
     return texts.select(fold, *wanted, "body").mapInArrow(run, schema).toArrow()
 
 
+@dataclass
+class Chain:
+    """The fitted models and the terms that they know, by hash."""
+
+    vocabulary: np.ndarray
+    models: list[Linear]
+
+    def known(self, text: np.ndarray, hashes: np.ndarray, texts: int) -> Occurrences:
+        place = np.searchsorted(self.vocabulary, hashes)
+        place[place == len(self.vocabulary)] = 0
+        kept = self.vocabulary[place] == hashes if len(self.vocabulary) else np.zeros(len(hashes), dtype=bool)
+        return Occurrences(text[kept], place[kept], texts)
+
+
+def _fitted(sample: pa.Table, categories: tuple[str, ...]) -> Chain:
+    """The chain for a training sample."""
+    lists = sample["words"].combine_chunks() if sample.num_rows else pa.array([], pa.list_(pa.int64()))
+    hashes = lists.flatten().to_numpy(zero_copy_only=False).view(flat.U64)
+    seen, times = np.unique(hashes, return_counts=True)
+    chain = Chain(np.sort(seen[np.lexsort((seen, -times))[:VOCABULARY]]), [])
+    if sample.num_rows:
+        wanted = np.column_stack([sample[f"is_{c}"].to_numpy() for c in categories])
+        folds = sample["fold"].to_numpy()
+        text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        rows = chain.known(text, hashes, len(lists))
+        # The fit takes long and needs the known terms only.
+        del sample, lists, hashes, seen, times, text
+        chain.models = fit_chain(rows, wanted, folds, len(chain.vocabulary))
+    return chain
+
+
 def toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -177,40 +210,27 @@ def toxicity(
     category; ``document`` holds the input row, or those of its ``columns`` that
     are asked for.
     """
-    sample = _training_sample(documents, labels, categories, max_training_rows).combine_chunks()
-    lists = sample["words"].combine_chunks() if sample.num_rows else pa.array([], pa.list_(pa.int64()))
-    hashes = lists.flatten().to_numpy(zero_copy_only=False).view(flat.U64)
-    text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    seen, times = np.unique(hashes, return_counts=True)
-    vocabulary = np.sort(seen[np.lexsort((seen, -times))[:VOCABULARY]])
-    models: list[Linear] = []
-
-    def known(text: np.ndarray, hashes: np.ndarray, texts: int) -> Occurrences:
-        place = np.searchsorted(vocabulary, hashes)
-        place[place == len(vocabulary)] = 0
-        kept = vocabulary[place] == hashes if len(vocabulary) else np.zeros(len(hashes), dtype=bool)
-        return Occurrences(text[kept], place[kept], texts)
-
-    if sample.num_rows:
-        wanted = np.column_stack([sample[f"is_{c}"].to_numpy() for c in categories])
-        models = fit_chain(known(text, hashes, len(lists)), wanted, sample["fold"].to_numpy(), len(vocabulary))
+    chain = _fitted(_training_sample(documents, labels, categories, max_training_rows), categories)
+    document = F.struct(*(columns or ["*"])).alias("document")
+    rows = documents.select(document)
+    schema = T.StructType([*rows.schema, *(T.StructField(c, T.DoubleType()) for c in categories)])
+    # A text that is part of the document isn't sent to the tasks a second time.
+    inside = "text" in schema["document"].dataType.names
+    if not inside:
+        rows = documents.select(document, F.col("text").alias("body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in flat.pieces(batch["body"]):
-                rows = known(*_distinct_terms(piece), len(piece))
+            for piece in flat.pieces(pc.struct_field(batch["document"], "text") if inside else batch["body"]):
+                rows = chain.known(*_distinct_terms(piece), len(piece))
                 scores = np.zeros((len(piece), 0))
-                for model in models:
+                for model in chain.models:
                     scores = np.column_stack([scores, model.predict(rows, scores)])
-                if not models:
+                if not chain.models:
                     scores = np.zeros((len(piece), len(categories)))
                 yield pa.RecordBatch.from_arrays(
                     [batch["document"].slice(piece.first, len(piece)), *map(pa.array, np.ascontiguousarray(scores.T))],
                     ["document", *categories],
                 )
 
-    rows = documents.select(F.struct(*(columns or ["*"])).alias("document"), F.col("text").alias("body"))
-    schema = rows.drop("body").schema
-    for category in categories:
-        schema = schema.add(category, "double")
     return rows.mapInArrow(run, schema)

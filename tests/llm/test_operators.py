@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -346,6 +347,16 @@ def test_toxicity_learns_from_labels(spark, documents):
     assert toxicity.toxicity(documents, labels.limit(0)).where("toxic != 0").count() == 0
 
 
+def test_toxicity_needs_little_memory_for_many_texts():
+    column = pa.array(["some words of a text " * 100] * 4000)
+    tracemalloc.start()
+    for piece in flat.pieces(column):
+        toxicity._distinct_terms(piece)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 80 << 20
+
+
 def test_toxicity_learns_insults_that_are_common(spark):
     # Invented insults: half of the texts are toxic and each of those has both.
     rng = random.Random(4)
