@@ -82,6 +82,22 @@ def test_one_feed_serves_all_open_runs_and_resumes(spark, scratch):
     assert glob.glob(f"{scratch}/archive/**/*.parquet", recursive=True) == before
 
 
+def test_a_post_meets_only_runs_open_in_its_hour(spark):
+    def hour(h: int, minute: int) -> dt.datetime:
+        return dt.datetime(2016, 1, 5, h, minute)
+
+    rows = [(1, "pie", hour(9, 10), hour(11, 5)), (2, "pie", hour(9, 30), None), (3, "pie", hour(10, 0), hour(10, 0)), (4, "pie", hour(12, 0), hour(9, 0))]
+    runs = spark.createDataFrame(rows, RUNS)
+    hours = capture.open_hours(runs.where("run_id < 4")).selectExpr("run_id", "pmod(hour, 24)").collect()
+    assert as_set(hours) == as_set([(1, 9), (1, 10), (1, 11), (2, None), (3, 10)])
+    arrivals = [(1, -30, "pie"), (2, 10, "pie"), (3, 60, "pie"), (4, 60, "PIE"), (5, 125, "a pie"), (6, 126, "pie")]
+    posts = feed(spark, [(i, 0, text) for i, _, text in arrivals]).drop("received_at").join(
+        spark.createDataFrame([(i, at(0) + dt.timedelta(minutes=m)) for i, m, _ in arrivals], "id long, received_at timestamp"), "id"
+    )
+    found = capture.posts_for_runs(posts, runs).select("run_id", "id").collect()
+    assert as_set(found) == as_set([(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 4), (2, 5), (2, 6), (3, 3), (3, 4)])
+
+
 def test_an_interrupted_batch_is_captured_once(spark, scratch):
     runs = spark.createDataFrame(OPEN_RUNS, RUNS)
     feed(spark, FIRST + SECOND).coalesce(1).write.parquet(f"{scratch}/feed")
