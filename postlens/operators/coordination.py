@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import casefolded_tags
 from postlens.functions.time import created_time
+from postlens.session import stored
+
+# Pairs of posts with a common item that a task takes, on average.
+ECHOES = 1_000_000
 
 
 def shared_items(posts: DataFrame) -> DataFrame:
@@ -26,6 +30,13 @@ def shared_items(posts: DataFrame) -> DataFrame:
     ).where("user_id is not null and t is not null")
 
 
+def echo_tasks(slotted: DataFrame) -> int:
+    """How many tasks the echoes of posts in (item, slot) groups need."""
+    sizes = slotted.groupBy("item", "slot").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # A post meets those of three slots, and of two authors only one looks for the other.
+    return 1 + int((sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0) * 1.5 / ECHOES)
+
+
 def coordinated_authors(posts: DataFrame, seconds: int = 60, least: int = 2) -> DataFrame:
     """(user_a, user_b, echoes_a, echoes_b, share) of pairs of authors who echo each other.
 
@@ -34,15 +45,17 @@ def coordinated_authors(posts: DataFrame, seconds: int = 60, least: int = 2) ->
     ``share`` relates them to all posts of both.
 
     Posts meet by item and time slot, so a tag that everybody uses is spread over
-    as many keys as the time that it was used for.  Authors with fewer than ``least`` posts
+    as many keys as the time that it was used for.  Busy minutes have many more pairs of posts than
+    posts, so pairs are counted first and dealt over as many tasks as they need.  Authors with fewer than ``least`` posts
     can't be in a pair and are left out first; most accounts post that little.
     """
-    items = shared_items(posts).distinct()
+    items = stored(shared_items(posts).distinct(), "shared-items")
     totals = items.groupBy("user_id").agg(
         F.countDistinct("id").alias("posts"), F.countDistinct(F.when(F.col("item").isNotNull(), F.col("id"))).alias("with_items")
     )
     active = totals.where(F.col("with_items") >= least).select("user_id")
     slotted = items.where("item is not null").join(active, "user_id").withColumn("slot", F.floor(F.col("t") / seconds))
+    tasks = echo_tasks(slotted)
     left = slotted.select("item", "slot", F.col("user_id").alias("user_a"), F.col("id").alias("id_a"), F.col("t").alias("t_a"))
     right = slotted.select(
         "item",
@@ -51,10 +64,17 @@ def coordinated_authors(posts: DataFrame, seconds: int = 60, least: int = 2) ->
         F.col("id").alias("id_b"),
         F.col("t").alias("t_b"),
     )
+    left, right = (side.repartition(tasks, "item", "slot") for side in (left, right))
     echoes = left.join(right, ["item", "slot"]).where((F.col("user_a") < F.col("user_b")) & (F.abs(F.col("t_a") - F.col("t_b")) <= seconds))
+    # Both authors' posts in one column: counted so, pairs stay in the tasks that they were dealt to.
+    sides = F.array(F.struct(F.lit(True).alias("of_a"), F.col("id_a").alias("id")), F.struct(F.lit(False).alias("of_a"), F.col("id_b").alias("id")))
     pairs = (
-        echoes.groupBy("user_a", "user_b")
-        .agg(F.countDistinct("id_a").alias("echoes_a"), F.countDistinct("id_b").alias("echoes_b"))
+        echoes.select("user_a", "user_b", "id_a", "id_b")
+        .repartition(tasks, "user_a", "user_b")
+        .select("user_a", "user_b", F.inline(sides))
+        .distinct()
+        .groupBy("user_a", "user_b")
+        .agg(F.count_if("of_a").alias("echoes_a"), F.count_if(~F.col("of_a")).alias("echoes_b"))
         .where((F.col("echoes_a") >= least) & (F.col("echoes_b") >= least))
     )
     of_a = totals.select(F.col("user_id").alias("user_a"), F.col("posts").alias("posts_a"))

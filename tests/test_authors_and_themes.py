@@ -101,3 +101,11 @@ def test_words_are_counted_once_for_all_steps_of_the_fit(spark, monkeypatch):
     posts = [{"id": i, "lang": "en", "text": f"snow{i % 7} rain{i % 5}"} for i in range(20)]
     assert themes.capture_themes(posts_from_dicts(spark, posts), themes=2).count() == 20
     assert kept == [True]
+
+
+def test_busy_minutes_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(coordination, "ECHOES", 1000)
+    # The same number of posts: one a minute, and 100 in each of two minutes.
+    quiet = spark.range(200).selectExpr("'tag a' as item", "id as slot")
+    busy = spark.range(200).selectExpr("'tag a' as item", "id % 2 as slot")
+    assert (coordination.echo_tasks(quiet), coordination.echo_tasks(busy), coordination.echo_tasks(quiet.limit(0))) == (1, 31, 1)
