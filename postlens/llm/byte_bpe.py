@@ -12,9 +12,11 @@ made: their strings are ordinary text.  Null and empty texts have no ids.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +33,13 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-# Pre-tokens whose ids a task remembers before it starts over.
-REMEMBERED = 1_000_000
+# The same for texts of ASCII characters only, in the faster module.
+ASCII_SPLIT = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+# Pre-tokens whose ids a task remembers at most (some 150 bytes each), and how many of the first, which are mostly
+# frequent ones, it keeps when there are more.
+REMEMBERED, LASTING = 200_000, 100_000
 
 
 def byte_characters() -> list[str]:
@@ -66,15 +73,17 @@ class ByteBPE:
         """The ids of each pre-token, as the bytes of 32-bit integers."""
         new = list(set(tokens).difference(self.known))
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known, new = {}, list(set(tokens))
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = dict(islice(self.known.items(), LASTING))
+                new = list(set(tokens).difference(self.known))
             for token in new:
                 written = token.encode().decode("latin-1").translate(self.written)
                 self.known[token] = array("i", [t.id for t in self.model.tokenize(written)]).tobytes()
         return list(map(self.known.__getitem__, tokens))
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(self.ids_of(SPLIT.findall(text))), dtype=np.int32)
+        split = ASCII_SPLIT if text.isascii() else SPLIT
+        return np.frombuffer(b"".join(self.ids_of(split.findall(text))), dtype=np.int32)
 
     def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
         """First character of each token; a token that begins inside a character counts from that character."""

@@ -32,6 +32,8 @@ from postlens.llm import (
 )
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, digest string, words string"
+# Digits of base 26 written as letters only.
+LETTERS = str.maketrans("0123456789", "qrstuvwxyz")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -71,6 +73,25 @@ def tokenizer():
     return byte_bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_few_pretokens_are_remembered(tokenizer):
+    """Ever new words, made up for the test, don't fill a task's memory, and forgetting some changes no ids."""
+    bpe = byte_bpe.ByteBPE(tokenizer)
+    text = " ".join(np.base_repr(i, 26).translate(LETTERS) for i in range(150_000, 160_000))
+    first = bpe.encode(text).tolist()
+    for start in range(0, 300_000, 10_000):
+        bpe.encode(" ".join(np.base_repr(i, 26).translate(LETTERS) for i in range(start, start + 10_000)))
+        assert len(bpe.known) <= 200_000
+    assert bpe.encode(text).tolist() == first
+
+
+def test_ascii_texts_are_split_like_others():
+    rng = random.Random(3)
+    characters = [chr(i) for i in range(128)] + list("'s'tr'elvmd  \n\t")
+    for _ in range(3000):
+        text = "".join(rng.choice(characters) for _ in range(40))
+        assert byte_bpe.ASCII_SPLIT.findall(text) == byte_bpe.SPLIT.findall(text)
+
+
 def plain(rows):
     return sorted((tuple(r) for r in rows), key=repr)
 
