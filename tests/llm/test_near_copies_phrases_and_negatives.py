@@ -10,6 +10,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -117,6 +119,16 @@ def test_a_full_bitmap_changes_nothing(documents, monkeypatch):
     assert found == expected_phrases(documents.collect(), 5, 2)
 
 
+def test_phrases_of_words_with_one_hash_are_counted_apart():
+    texts = pa.record_batch({"text": ["A b\tc  a b. c", "é É x", "", "a b c a b"], "lang": ["de", "fr", "fr", "fr"]})
+    (found,) = collocations._phrases([texts])
+    found.words[:] = 7
+    counted = found.count(np.flatnonzero(found.joined), 2).to_pylist()
+    counts = {(r["lang"], r["phrase"]): r["n"] for r in counted}
+    german, french = {"a b": 2, "b c": 1, "c a": 1}, {"é É": 1, "É x": 1, "a b": 2, "b c": 1, "c a": 1}
+    assert counts == {("de", p): n for p, n in german.items()} | {("fr", p): n for p, n in french.items()}
+
+
 def vectors() -> list[tuple]:
     rng = random.Random(5)
     centres = [[rng.gauss(0, 0.2) for _ in range(6)] for _ in range(4)]
