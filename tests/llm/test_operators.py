@@ -8,6 +8,7 @@ from __future__ import annotations
 import collections
 import hashlib
 import os
+import pathlib
 import random
 import re
 import tracemalloc
@@ -30,6 +31,7 @@ from postlens.llm import (
     toxicity,
     url_filter,
 )
+from postlens.session import shared_root
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, digest string, words string"
 # Digits of base 26 written as letters only.
@@ -145,6 +147,14 @@ def test_repeats_are_removed(documents, empty, window, most):
     assert suffix_dedup.without_repeats(empty).count() == 0
 
 
+def test_tables_of_segments_are_deleted(spark):
+    text = "".join(chr(97 + i * i % 26) for i in range(300)) + "end"
+    documents = spark.createDataFrame([(1, text), (2, text), (None, "x" + text[:200])], "doc_id long, text string")
+    assert suffix_dedup.without_repeats(documents, window=40).where("n_removed >= 200").count() == 3
+    root = pathlib.Path(shared_root(spark).removeprefix("file:"))
+    assert not [*root.glob("postlens/segments-*"), *root.glob("postlens/segment-contents-*")]
+
+
 def test_contamination(spark, documents, empty):
     passage = " ".join(texts()[2].split()[10:40])
     items = [(1, passage), (10, passage.upper()), (2, "one, two"), (3, None), (4, "!"), (5, texts()[4])]
