@@ -308,6 +308,17 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: r.dropped for r in found.collect()} == dict(expected)
 
 
+def test_rounds_shuffle_a_share_of_the_band_keys(spark):
+    texts = [f"line {i} of this test, and some more of it that is the same in every document" for i in range(60)]
+    batch = pa.record_batch([pa.array(texts)], ["body"])
+    sizes = [sum(len(k or b"") for b in line_dedup._meetings(4, 9, first)(iter([batch])) for k in b["keys"].to_pylist()) for first in (0, 9, 18)]
+    assert 0 < max(sizes) <= 60 * 9 * line_dedup.KEY_BYTES
+    rows = [(1, "A line that two documents of this test have nearly the same, up to a word\nanother", None, 0, "", ""),
+            (2, "something else\nA line that two documents of this test have nearly the same, up to a wood", None, 0, "", "")]
+    repeated = line_dedup.repeated_lines(spark.createDataFrame(rows, SCHEMA), rounds=3)
+    assert plain(repeated.select("doc_id", "dropped").collect()) == [(2, [1])]
+
+
 def test_band_keys_are_shuffled_in_little_room():
     texts = pa.array(["\n".join(f"line {i} of text {j} in this test" for i in range(50)) for j in range(20)])
     batches = list(line_dedup._meetings(4)(iter([pa.record_batch([texts], ["body"])])))
