@@ -319,6 +319,14 @@ def test_rounds_shuffle_a_share_of_the_band_keys(spark):
     assert plain(repeated.select("doc_id", "dropped").collect()) == [(2, [1])]
 
 
+def test_copies_of_a_line_are_signed_once(monkeypatch):
+    signed, signatures = [], flat.signatures
+    monkeypatch.setattr(flat, "signatures", lambda hashes, ranges, *rest: signed.append(len(ranges) - 1) or signatures(hashes, ranges, *rest))
+    texts = pa.array([f"the same line of this test\nline {i}\nThe same line of this test" for i in range(20)])
+    list(line_dedup._meetings(4)(iter([pa.record_batch([texts], ["body"])])))
+    assert signed == [21]
+
+
 def test_band_keys_are_shuffled_in_little_room():
     texts = pa.array(["\n".join(f"line {i} of text {j} in this test" for i in range(50)) for j in range(20)])
     batches = list(line_dedup._meetings(4)(iter([pa.record_batch([texts], ["body"])])))
