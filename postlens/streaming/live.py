upsert_posts_by_id_stream: merge deliveries without streaming state

Symptom: CPU time grew faster than the posts; on 6.5 million posts the stream took 101 CPU seconds, 30 of them in garbage collection.
Evidence: Every post id stayed in the state store on the executors' heap, and each batch copied and searched it. CPU seconds grew as the input to the power 1.16 from 0.65 to 6.5 million posts.
Fix: Each batch is reduced to its newest delivery per id and written as a delta. The table's merge rule is a maximum, so readers get the same rows without state, also after a replay. A checkpoint made before this change can't be continued; start with a new table and checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 818 -> 213 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 67 MB; at 6 GB of input CPU 6295 -> 624 s, shuffle 1.81 -> 1.82 GB, spill 0.71 -> 0.00 GB, read 1.52 -> 1.47 GB, longest task 154 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 754 -> 246 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 67 MB.

@@ -5,9 +5,10 @@ keeps a result table up to date.  Counting queries keep their running totals
 in Spark's state store and push every batch's output into a ``KeyedTable``:
 the per-language table (bounded by the number of languages) is rewritten per
 batch; tables that grow with the feed or with time (per hashtag, per window,
-per text, per post id) receive only the keys a batch changed, as deltas.  All of them give the same final
-table whatever the batch sizes, and a batch replayed after a restart changes
-nothing.
+per text, per post id) receive only the keys a batch changed, as deltas.  The
+table per post id needs no state: its deltas are merged by a maximum.  All of
+them give the same final table whatever the batch sizes, and a batch replayed
+after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -156,17 +157,17 @@ def upsert_posts_by_id(
     """Merge each micro-batch into a table keyed by post id; newer deliveries replace older.
 
     Newer means a later received_at, or the same and larger (retweetCount,
-    favoriteCount).  The current row per id lives in the state store; each
-    batch writes the ids it changed as a delta, and the merge rule is a max,
-    so a replayed batch changes nothing.  ``read_posts_by_id`` merges it.
+    favoriteCount).  Each batch is reduced to one row per id and written as a
+    delta; ``read_posts_by_id`` merges base and deltas.  The merge rule is a max,
+    so no state is kept between batches and a replayed batch changes nothing.
     """
     rows = posts.select("id", "received_at", "retweetCount", "favoriteCount")
     table = KeyedTable(posts.sparkSession, table_dir, ["id"])
-    return _run(
-        _foreach(best_delivery(rows), lambda df, bid: table.write_delta(df, bid, best_delivery), checkpoint_dir),
-        trigger,
-        wait,
-    )
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.write_delta(best_delivery(batch), batch_id, best_delivery)
+
+    return _run(_foreach(rows, on_batch, checkpoint_dir, "append"), trigger, wait)
 
 
 def read_posts_by_id(spark, table_dir: str) -> DataFrame | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,38 @@ def test_live_influence_upsert_and_dedup_equal_batch(spark, staged, scratch):
     assert got.count() == got.select("id").distinct().count()
 
 
+def test_upsert_keeps_no_state_and_a_replayed_batch_changes_nothing(spark, scratch):
+    # Made-up deliveries: an older one that comes late, an exact repeat, grown counters, missing ids, times and counters.
+    batches = [
+        [(1, 20, 5, 1), (2, 10, 0, 0), (2, 10, 0, 0), (None, 10, 1, 1), (3, None, 2, 2)],
+        [(1, 10, 9, 9), (2, 10, 0, 3), (None, 11, None, None), (3, None, 2, None), (4, 30, None, 7)],
+    ]
+    columns = "id long, received_at timestamp, retweetCount long, favoriteCount long"
+
+    def land(batch):
+        df = spark.createDataFrame(batch, "id long, s long, retweetCount long, favoriteCount long")
+        df = df.select("id", F.timestamp_seconds("s").alias("received_at"), "retweetCount", "favoriteCount")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    def upsert(checkpoint):
+        return live.upsert_posts_by_id(spark.readStream.schema(columns).parquet(f"{scratch}/in"), f"{scratch}/t", checkpoint, ONCE)
+
+    def table():
+        got = live.read_posts_by_id(spark, f"{scratch}/t").withColumn("s", F.unix_seconds("received_at"))
+        return rows(got, "id", "s", "retweetCount", "favoriteCount")
+
+    land(batches[0])
+    upsert(f"{scratch}/c")
+    shutil.copytree(f"{scratch}/c", f"{scratch}/before")
+    land(batches[1])
+    query = upsert(f"{scratch}/c")
+    assert query.lastProgress["numInputRows"] == 5 and query.lastProgress["stateOperators"] == []
+    want = sorted([(1, 20, 5, 1), (2, 10, 0, 3), (None, 11, None, None), (3, None, 2, 2), (4, 30, None, 7)], key=repr)
+    assert table() == want
+    upsert(f"{scratch}/before")
+    assert table() == want
+
+
 def test_keyed_table_replay_changes_nothing(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/k", ["k"])
     first = spark.createDataFrame([(1, 5), (2, 7)], "k int, v int")
