op13_hard_negatives: let anchors search a block's lists together

Symptom: Finding hard negatives for 513 of 51,282 vectors took 25 CPU seconds, 22 of them in Python.
Evidence: Each anchor read the sorted lists and scored the rows it met on its own, about 3 ms per block. With 64 dimensions every row was met early, yet the search read on and copied rows for each anchor.
Fix: 64 anchors read the lists together and score newly met rows in one matrix product; a search also ends once every row of the block was met. Thresholds, windows and ties are the same.
Effect: at 0.6 GB of input CPU 259 -> 176 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7453 -> 1165 s, shuffle 1.85 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 322 -> 43 s, peak JVM execution memory of a task 650 -> 650 MB; with hot keys, at 0.6 GB of input CPU 187 -> 156 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -6,10 +6,12 @@ product with the anchor.  The best rows are found by the threshold algorithm:
 1. Rows are dealt into blocks and anchors into groups; a task has one of each.  For
    every dimension it sorts the block's rows by that component.
 2. An anchor reads these lists from the end that its own component's sign
-   favours, ever deeper, and scores every row that it meets in full.
+   favours, ever deeper, and scores every row that it meets in full.  A few anchors
+   read together and share the rows they meet, so that scores are matrix products.
 3. No row that it has not met can score more than the threshold, the score of
    an imagined row made of the last components read.  A search ends when the
-   threshold falls strictly below its k-th best score, or below its window.
+   threshold falls strictly below its k-th best score, or below its window, or when
+   every row of the block was met.
 
 The first pass finds each anchor's positives, the second all its windows at once.
 The best of all blocks are then ranked.  Blocks and groups have a bounded size,
@@ -38,46 +40,62 @@ LOW, HIGH = 30, 90
 BLOCK_ROWS, GROUP_ANCHORS = 4096, 2048
 # Rows read from each list at first; doubled from step to step.
 FIRST_READ = 64
+# Anchors that read the lists together; their scores of a block take 2 MB.
+TOGETHER = 64
 ROW = "id bigint, label bigint, vector array<bigint>"
 
 
 class SortedLists:
-    """The rows of a block with a list of them for each dimension, sorted by its component."""
+    """The rows of a block, in the order of their ids, with a list of them for each dimension, sorted by its component."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         self.ids, self.labels, self.vectors = ids, labels, vectors
         self.order = np.argsort(vectors, axis=0, kind="stable").T
         self.sorted = np.take_along_axis(vectors.T, self.order, axis=1)
 
-    def search(self, anchor: np.ndarray, wanted: np.ndarray, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each window of scores, the ``k`` best of the ``wanted`` rows in it: their places and scores."""
+    def search(self, anchors: np.ndarray, wanted: np.ndarray, windows: list[list[tuple[float, float]]], k: int) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+        """For each anchor and each of its windows of scores, the ``k`` best of its ``wanted`` rows: their places and scores."""
         n = len(self.ids)
-        up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
-        scores = np.zeros(n, dtype=anchor.dtype)
+        scores = np.zeros((len(anchors), n), dtype=anchors.dtype)
         met = np.zeros(n, dtype=bool)
-        found: list[tuple[np.ndarray, np.ndarray] | None] = [None] * len(windows)
+        found: list[list | None] = [None] * len(anchors)
         begin, end = 0, min(FIRST_READ, n)
-        while any(f is None for f in found):
+        while left := [i for i, f in enumerate(found) if f is None]:
+            up, down = np.maximum(anchors[left], 0), np.minimum(anchors[left], 0)
             seen = met.copy()
-            seen[self.order[up, n - end : n - begin]] = True
-            seen[self.order[down, begin:end]] = True
+            seen[self.order[up.any(axis=0), n - end : n - begin]] = True
+            seen[self.order[down.any(axis=0), begin:end]] = True
+            if end == n:  # rows that only stand in lists nobody reads score nothing
+                seen[:] = True
             new = np.flatnonzero(seen & ~met)
-            scores[new] = self.vectors[new] @ anchor
+            scores[np.ix_(left, new)] = anchors[left] @ self.vectors[new].T
             met = seen
-            threshold = anchor[up] @ self.sorted[up, n - end] + anchor[down] @ self.sorted[down, end - 1]
-            if end == n:  # everything was read, or scores nothing (an anchor of zeros)
-                met, threshold = np.ones(n, dtype=bool), -math.inf
-            usable = np.flatnonzero(met & wanted)
-            for i, (low, high) in enumerate(windows):
-                if found[i] is None:
-                    inside = usable[(scores[usable] >= low) & (scores[usable] <= high)]
-                    if threshold < low or threshold == -math.inf or (len(inside) >= k and threshold < np.partition(scores[inside], -k)[-k]):
-                        first = np.lexsort((self.ids[inside], -scores[inside]))[:k]
-                        found[i] = inside[first], scores[inside[first]]
+            thresholds = up @ self.sorted[:, n - end] + down @ self.sorted[:, end - 1]
+            for i, threshold in zip(left, [-math.inf] * len(left) if met.all() else thresholds.tolist()):
+                found[i] = _best(scores[i], met & wanted[i], windows[i], k, threshold)
             begin, end = end, min(2 * end, n)
         return found
 
 
+def _best(scores: np.ndarray, usable: np.ndarray, windows: list[tuple[float, float]], k: int, threshold: float) -> list[tuple[np.ndarray, np.ndarray]] | None:
+    """The ``k`` best usable rows in each window, or None if a row at the threshold could still be among them.
+
+    The threshold is minus infinity once every row was met.
+    """
+    lowest, highest = min(low for low, _ in windows), max(high for _, high in windows)
+    if lowest <= threshold and scores.max() <= threshold:
+        return None
+    places = np.flatnonzero(usable & (scores >= lowest) & (scores <= highest))
+    places = places[np.argsort(-scores[places], kind="stable")]
+    falling, found = -scores[places], []
+    for low, high in windows:
+        first = places[np.searchsorted(falling, -high) : np.searchsorted(falling, -low, "right")][:k]
+        if threshold > -math.inf and threshold >= low and (len(first) < k or threshold >= scores[first[-1]]):
+            return None
+        found.append((first, scores[first]))
+    return found
+
+
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = column.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
@@ -104,6 +122,10 @@ def _exact(*vectors: np.ndarray) -> type:
     return np.float64 if math.prod(most) * vectors[0].shape[1] < 2**53 else np.int64
 
 
+def _together(anchors: int) -> list[slice]:
+    return [slice(i, min(i + TOGETHER, anchors)) for i in range(0, anchors, TOGETHER)]
+
+
 def _find_positives(k: int):
     def run(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         width = _width(rows, anchors)
@@ -111,11 +133,12 @@ def _find_positives(k: int):
         anchor_ids, anchor_labels, anchor_vectors = _rows(anchors, width)
         kind = _exact(vectors, anchor_vectors)
         lists, found = SortedLists(ids, labels, vectors.astype(kind)), []
-        for anchor, label, vector in zip(anchor_ids, anchor_labels, anchor_vectors.astype(kind)):
-            if len(ids):
-                wanted = (labels == label) & (ids != anchor)
-                ((places, scores),) = lists.search(vector, wanted, [(-math.inf, math.inf)], k)
-                found += zip([int(anchor)] * len(places), ids[places].tolist(), map(int, scores))
+        anchor_vectors = anchor_vectors.astype(kind)
+        for some in _together(len(anchor_ids) if len(ids) else 0):
+            wanted = (labels == anchor_labels[some, None]) & (ids != anchor_ids[some, None])
+            windows = [[(-math.inf, math.inf)]] * len(wanted)
+            for anchor, ((places, scores),) in zip(anchor_ids[some].tolist(), lists.search(anchor_vectors[some], wanted, windows, k)):
+                found += zip([anchor] * len(places), ids[places].tolist(), map(int, scores.tolist()))
         return pa.table(list(map(pa.array, zip(*found))) or [pa.array([], pa.int64())] * 3, ["anchor_id", "positive_id", "positive_score"])
 
     return run
@@ -125,17 +148,18 @@ def _find_negatives(k: int, low: int, high: int):
     def run(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         width = _width(rows, anchors)
         ids, labels, vectors = _rows(rows, width)
-        _, _, anchor_vectors = _rows(anchors, width)
+        anchor_vectors = _matrix(anchors["vector"], width)
         kind = _exact(vectors, anchor_vectors)
         lists, found = SortedLists(ids, labels, vectors.astype(kind)), []
-        wide = _matrix(anchors["vector"], width).astype(kind)
-        for anchor, label, vector, positives in zip(anchors["id"].to_pylist(), anchors["label"].to_pylist(), wide, anchors["positives"].to_pylist()):
-            if not len(ids):
-                continue
+        anchor_vectors, anchor_labels = anchor_vectors.astype(kind), anchors["label"].to_numpy()
+        for some in _together(len(anchors) if len(ids) else 0):
+            positives = anchors["positives"][some].to_pylist()
             # Whole numbers between the percentages of a positive's score.
-            windows = [(-(-low * p["score"] // 100), high * p["score"] // 100) for p in positives]
-            for p, (places, scores) in zip(positives, lists.search(vector, labels != label, windows, k)):
-                found += zip([anchor] * len(places), [p["id"]] * len(places), ids[places].tolist(), [p["score"]] * len(places), map(int, scores))
+            windows = [[(-(-low * p["score"] // 100), high * p["score"] // 100) for p in ps] for ps in positives]
+            best = lists.search(anchor_vectors[some], labels != anchor_labels[some, None], windows, k)
+            for anchor, ps, of_windows in zip(anchors["id"][some].to_pylist(), positives, best):
+                for p, (places, scores) in zip(ps, of_windows):
+                    found += zip([anchor] * len(places), [p["id"]] * len(places), ids[places].tolist(), [p["score"]] * len(places), map(int, scores.tolist()))
         names = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
         return pa.table(list(map(pa.array, zip(*found))) or [pa.array([], pa.int64())] * 5, names)
 

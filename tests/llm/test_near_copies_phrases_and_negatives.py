@@ -166,6 +166,37 @@ def test_hard_negatives(spark, sizes):
     assert hard_negatives.hard_negatives(table.where("false"), F.col("id") % 20 == 0).count() == 0
 
 
+class CountedReads:
+    """Sorted lists that count how often they are read."""
+
+    def __init__(self, order: np.ndarray):
+        self.order, self.times = order, 0
+
+    def __getitem__(self, part):
+        self.times += 1
+        return self.order[part]
+
+
+@pytest.mark.parametrize("kind", ["many dimensions", "few dimensions", "never negative", "ties", "zeros", "beyond floats"])
+def test_anchors_search_sorted_lists_together(kind):
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-200, 200, (1000, 40 if kind == "many dimensions" else 3)).astype(float)
+    vectors = {"never negative": np.abs(vectors), "ties": vectors // 100, "zeros": vectors * 0, "beyond floats": vectors.astype(np.int64) * 2**21 + 1}.get(kind, vectors)
+    ids, anchors, k = np.arange(1000) * 3, vectors[:150], 4
+    wanted = rng.random((len(anchors), len(ids))) < 0.5
+    windows = [[(-math.inf, math.inf), (-50, 3000), (9, 8)]] * len(anchors)
+    lists = hard_negatives.SortedLists(ids, ids % 2, vectors)
+    lists.order = reads = CountedReads(lists.order)
+    for anchor, usable, of_windows, found in zip(anchors, wanted, windows, lists.search(anchors, wanted, windows, k), strict=True):
+        scores = vectors @ anchor
+        for (low, high), (places, given) in zip(of_windows, found, strict=True):
+            fits = [i for i in np.flatnonzero(usable) if low <= scores[i] <= high]
+            assert places.tolist() == sorted(fits, key=lambda i: (-scores[i], i))[:k]
+            assert given.tolist() == scores[places].tolist()
+    # From both ends, not for each anchor; in many dimensions every row is met long before the lists end.
+    assert reads.times <= (4 if kind == "many dimensions" else 10)
+
+
 def test_fingerprints_are_given_in_hex(spark, data_root):
     found = queries.near_fingerprints(spark, f"{data_root}/sf0.001")
     assert found.where(~F.col("fingerprint").rlike("^[0-9a-f]{16}$")).count() == 0
