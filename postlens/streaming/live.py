windowed_first_hashtag_counts: parse each creation time once

Symptom: Counting hashtags per hour in 6.5 million posts spent most of its CPU time on reading posts.
Evidence: The filter on missing times was pushed down to the scan, so times were parsed there, also of posts without a hashtag, and again for the counts. The plan held three parses.
Fix: Only posts with a hashtag are parsed, once. Those without a time are counted under a missing hour that is left out of the table. Existing checkpoints can be continued.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 599 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2866 -> 2063 s, shuffle 0.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 638 -> 528 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.functions.text import first_hashtag
-from postlens.functions.time import created_time, utc_day
+from postlens.functions.time import created_time, utc_day, utc_hour
 from postlens.operators.projections import filter_nonempty_text
 from postlens.operators.rankings import zone_totals_from_peaks
 from postlens.streaming.keyed_table import KeyedTable
@@ -58,16 +58,22 @@ def live_first_hashtag_counts(
 def windowed_first_hashtag_counts(
     posts: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, wait: bool = True
 ) -> StreamingQuery:
-    """Posts per first hashtag in tumbling one-hour event-time windows; no row dropped as late."""
-    timed = posts.select(
-        created_time("createdAt").alias("t"), first_hashtag("hashtagEntities").alias("hashtag")
-    ).where(F.col("t").isNotNull() & F.col("hashtag").isNotNull())
-    counts = timed.groupBy(F.window("t", "1 hour").start.alias("window_start"), "hashtag").agg(
+    """Posts per first hashtag in tumbling one-hour event-time windows; no row dropped as late.
+
+    Posts without a creation time are counted under a missing hour, which stays
+    out of the table: a filter ahead of the counts would parse every time twice.
+    """
+    tagged = posts.select("createdAt", first_hashtag("hashtagEntities").alias("hashtag")).where(F.col("hashtag").isNotNull())
+    counts = tagged.groupBy(utc_hour(created_time("createdAt")).alias("window_start"), "hashtag").agg(
         F.count(F.lit(1)).alias("post_count")
     )
     table = KeyedTable(posts.sparkSession, table_dir, ["window_start", "hashtag"])
     combine = _latest_counts(["window_start", "hashtag"])
-    return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid, combine), checkpoint_dir), trigger, wait)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.write_delta(batch.where(F.col("window_start").isNotNull()), batch_id, combine)
+
+    return _run(_foreach(counts, on_batch, checkpoint_dir), trigger, wait)
 
 
 def sliding_language_counts(

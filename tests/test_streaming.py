@@ -76,6 +76,24 @@ def test_live_first_hashtags_and_windows_equal_batch(spark, staged, scratch):
     assert rows(got, "window_start", "hashtag", "post_count") == rows(want, "window_start", "hashtag", "count")
 
 
+def test_windowed_hashtags_parse_times_once_and_leave_out_odd_posts(spark, scratch, capsys):
+    # Made-up posts: missing and odd times, a time before 1970, missing, empty and nameless tags.
+    one = "Jan 5, 2016 1:59:59 PM"
+    posts = [("Jan 5, 2016 1:00:00 PM", ["a"]), (one, ["a", "b"]), (one, ["A"]), ("Dec 31, 1969 11:30:00 PM", ["a"])]
+    posts += [(None, ["a"]), ("05-ene-2016 13:30:00", ["a"]), ("", ["b"]), (one, None), (one, []), (one, [None])]
+    schema = "createdAt string, hashtagEntities array<struct<text: string>>"
+    rows_in = [(t, tags if tags is None else [(tag,) for tag in tags]) for t, tags in posts]
+    for _ in range(2):
+        spark.createDataFrame(rows_in, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    query = live.windowed_first_hashtag_counts(source, f"{scratch}/t", f"{scratch}/c", ONCE)
+    got = live.read_counts(spark, f"{scratch}/t", ["window_start", "hashtag"]).withColumn("s", F.unix_seconds("window_start"))
+    assert rows(got, "s", "hashtag", "post_count") == sorted([(-3600, "a", 2), (1451998800, "a", 4), (1451998800, "A", 2)], key=repr)
+    capsys.readouterr()
+    query.explain()
+    assert capsys.readouterr().out.count("gettimestamp") == 1
+
+
 def test_sliding_language_counts_equal_batch(spark, staged, scratch):
     posts, folder = staged
     live.sliding_language_counts(stream(spark, folder), f"{scratch}/s", f"{scratch}/sc", trigger=ONCE)
