windowed_first_hashtag_counts: write a batch's counts in few files

Symptom: CPU time and shuffle grew faster than the posts; from 0.65 to 6.5 million posts to the powers 1.15 and 1.03.
Evidence: Each batch wrote one small file for every partition of the state store, 740 write tasks for ten batches of some 90,000 counts. Starting these tasks alone took 19 CPU seconds, and the final merge had to read all the files.
Fix: A batch's changed counts are computed where their state lies, kept until they are written, and written in one file for each 250,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 599 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2866 -> 2063 s, shuffle 0.21 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.32 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 638 -> 528 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -13,6 +13,8 @@ after a restart changes nothing.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,8 @@ from postlens.operators.projections import filter_nonempty_text
 from postlens.operators.rankings import zone_totals_from_peaks
 from postlens.streaming.keyed_table import KeyedTable
 
+DELTA_FILE_ROWS = 250_000
+
 
 def _run(writer, trigger: dict | None, wait: bool) -> StreamingQuery:
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -71,7 +75,7 @@ def windowed_first_hashtag_counts(
     combine = _latest_counts(["window_start", "hashtag"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write_delta(batch.where(F.col("window_start").isNotNull()), batch_id, combine)
+        _write_counts(table, batch.where(F.col("window_start").isNotNull()), batch_id, combine)
 
     return _run(_foreach(counts, on_batch, checkpoint_dir), trigger, wait)
 
@@ -97,6 +101,20 @@ def sliding_language_counts(
     return _run(_foreach(counts, lambda df, bid: table.write_delta(df, bid, combine), checkpoint_dir), trigger, wait)
 
 
+def _write_counts(table: KeyedTable, changed: DataFrame, batch_id: int, combine) -> None:
+    """Write a batch's delta in as many files as its rows need, not one for each partition of the state store.
+
+    The counts are brought up to date first, by one task for each of those partitions
+    where its state lies; each task that writes files costs more than a batch's few counts.
+    """
+    changed = changed.persist()
+    try:
+        parts = max(1, math.ceil(changed.count() / DELTA_FILE_ROWS))
+        table.write_delta(changed.coalesce(parts), batch_id, combine)
+    finally:
+        changed.unpersist()
+
+
 def _latest_counts(keys: list[str]):
     """Merge rule of a running-count table: counts only grow, so the latest is the largest."""
 

@@ -89,6 +89,9 @@ def test_windowed_hashtags_parse_times_once_and_leave_out_odd_posts(spark, scrat
     query = live.windowed_first_hashtag_counts(source, f"{scratch}/t", f"{scratch}/c", ONCE)
     got = live.read_counts(spark, f"{scratch}/t", ["window_start", "hashtag"]).withColumn("s", F.unix_seconds("window_start"))
     assert rows(got, "s", "hashtag", "post_count") == sorted([(-3600, "a", 2), (1451998800, "a", 4), (1451998800, "A", 2)], key=repr)
+    # One file for a batch's few rows, however many partitions hold the state.
+    for batch in range(2):
+        assert len([name for name in os.listdir(f"{scratch}/t/delta/batch_id={batch}") if name.endswith(".parquet")]) == 1
     capsys.readouterr()
     query.explain()
     assert capsys.readouterr().out.count("gettimestamp") == 1
